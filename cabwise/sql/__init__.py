@@ -1,0 +1 @@
+"""Reference SQL (DuckDB dialect) stating what several jobs return, used as tests."""

@@ -1,0 +1,7 @@
+"""DuckDB SQL over the raw tables (views named after them) for exact checks."""
+
+from __future__ import annotations
+
+
+def all_oracles() -> dict[str, str]:
+    return {}
