@@ -64,7 +64,7 @@ def write_table(df: DataFrame, path: str, formats=("parquet",), partition_by=Non
         target = path if len(formats) == 1 else f"{path}/{fmt}"
         w = df.write.mode("overwrite")
         if partition_by:
-            w = w.partitionBy(*partition_by)
+            w = df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by)
         if fmt == "csv":
             w.option("header", True).option("encoding", "UTF-8").csv(target)
         elif fmt == "json":
@@ -143,7 +143,9 @@ def merge_partitions(
         stored = r.parquet(path)
         touched = batch.select(partition_col).distinct()
         merged = stored.join(touched, partition_col, "left_semi").unionByName(batch)
-    merged = resolve(merged)
+    # REBALANCE by the partition column: one writer per partition value, with
+    # AQE splitting an oversized value into several files of advisory size
+    merged = resolve(merged).hint("rebalance", partition_col)
     staging = f"{path}_staging/{uuid.uuid4().hex}"
     merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
     staged = spark.read.parquet(staging)
