@@ -69,3 +69,25 @@ def fleet_units(spark, root):
 
 def trip_sheets(spark, root):
     return read_table(spark, root, "trip_sheets")
+
+
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def read_table_stream(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Table ``name`` as a stream of arriving files, with its declared schema.
+
+    A table folder is watched as it is; a single-file table is watched
+    through its parent folder, filtered to that file name.
+    """
+    path = table_path(root, name)
+    r = spark.readStream.schema(TABLES[name])
+    if files_per_batch:
+        r = r.option("maxFilesPerTrigger", files_per_batch)
+    if _is_dir(spark, path):
+        return r.parquet(path)
+    return r.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path) or ".")
