@@ -140,7 +140,8 @@ def group_compactness(users: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) ->
     sums = pairs.groupBy(*GROUP).agg(F.sum(km_milli).alias("_s"), F.count(F.lit(1)).alias("_p"))
     sizes = pts.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("riders"))
     out = sizes.join(sums, GROUP, "left")
-    return out.select(*GROUP, "riders", F.coalesce(round_even(F.col("_s") / F.col("_p") / 1000.0, 3), F.lit(0.0)).alias("compactness_km"))
+    # mean of milli-km integers, rounded half-even directly: a tie stays a tie
+    return out.select(*GROUP, "riders", F.coalesce(F.rint(F.col("_s") / F.col("_p")) / 1000.0, F.lit(0.0)).alias("compactness_km"))
 
 
 def group_scatter(users: DataFrame) -> DataFrame:
@@ -150,7 +151,7 @@ def group_scatter(users: DataFrame) -> DataFrame:
     j = pts.join(centres, GROUP, "inner")
     d = F.rint(haversine_km("home_lat", "home_lon", "centre_lat", "centre_lon") * 1000.0).cast("long")
     agg = j.groupBy(*GROUP, "riders", "centre_lat", "centre_lon").agg(F.avg(d).alias("_m"))
-    return agg.select(*GROUP, "riders", "centre_lat", "centre_lon", F.when(F.col("riders") > 1, round_even(F.col("_m") / 1000.0, 3)).otherwise(F.lit(0.0)).alias("scatter_km"))
+    return agg.select(*GROUP, "riders", "centre_lat", "centre_lon", F.when(F.col("riders") > 1, F.rint(F.col("_m")) / 1000.0).otherwise(F.lit(0.0)).alias("scatter_km"))
 
 
 # --- grid range join ------------------------------------------------------------------
