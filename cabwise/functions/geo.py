@@ -34,7 +34,8 @@ def haversine_km(lat1, lon1, lat2, lon2, radius_km: float = EARTH_RADIUS_KM) ->
     dphi = F.radians(la2 - la1)
     dlam = F.radians(lo2 - lo1)
     a = F.pow(F.sin(dphi / 2), 2) + F.cos(F.radians(la1)) * F.cos(F.radians(la2)) * F.pow(F.sin(dlam / 2), 2)
-    a = F.least(F.greatest(a, F.lit(0.0)), F.lit(1.0))
+    # greatest/least skip NULLs, so clamp with CASE to keep a NULL coordinate NULL
+    a = F.when(a < 0.0, F.lit(0.0)).when(a > 1.0, F.lit(1.0)).otherwise(a)
     return F.lit(2.0 * radius_km) * F.asin(F.sqrt(a))
 
 

@@ -23,7 +23,8 @@ def _hav(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
         f"pow(sin(radians(({lat2}) - ({lat1})) / 2), 2) + cos(radians({lat1})) * cos(radians({lat2})) "
         f"* pow(sin(radians(({lon2}) - ({lon1})) / 2), 2)"
     )
-    return f"(2 * 6371.0088 * asin(sqrt(least(greatest({a}, 0.0), 1.0))))"
+    # CASE rather than greatest/least, which skip NULLs: a NULL coordinate gives NULL
+    return f"(2 * 6371.0088 * asin(sqrt(CASE WHEN ({a}) < 0 THEN 0.0 WHEN ({a}) > 1 THEN 1.0 ELSE ({a}) END)))"
 
 
 OFFICE_KM = _r(_hav("home_lat", "home_lon", "11.0168", "76.9558"), 3)
