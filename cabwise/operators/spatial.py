@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cabwise.functions.geo import EARTH_RADIUS_KM, haversine_km, haversine_km_r3, project_x, project_y
 from cabwise.functions.numeric import round_even
+from cabwise.operators.blocks import pair_distance_sums
 from cabwise.operators.common import bounded_broadcast
 
 GROUP = ["hub", "transport_shift"]
@@ -132,12 +133,11 @@ def distance_matrix(users: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> D
 def group_compactness(users: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Mean 3-decimal distance over unordered pairs per group (0 for one rider).
 
-    Pair sums aggregate map-side; a group never materialises in one task.
+    Each block pair of a group reduces to one sum inside its task; a group
+    never materialises in one task and no pair rows are shuffled.
     """
     pts = rider_points(users)
-    pairs = group_pairs(pts, GROUP, ordered=False, with_self=False, block_rows=block_rows)
-    km_milli = F.rint(haversine_km("home_lat_a", "home_lon_a", "home_lat_b", "home_lon_b") * 1000.0).cast("long")
-    sums = pairs.groupBy(*GROUP).agg(F.sum(km_milli).alias("_s"), F.count(F.lit(1)).alias("_p"))
+    sums = pair_distance_sums(pts.select(*GROUP, "employee_id", "home_lat", "home_lon"), GROUP, block_rows)
     sizes = pts.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("riders"))
     out = sizes.join(sums, GROUP, "left")
     # mean of milli-km integers, rounded half-even directly: a tie stays a tie
