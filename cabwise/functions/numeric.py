@@ -17,6 +17,20 @@ def round_even(col: Column | str, digits: int) -> Column:
     return F.rint(c * F.lit(scale)) / F.lit(scale)
 
 
+def mean_round_even(col: Column | str, in_digits: int, out_digits: int) -> Column:
+    """Mean of values that carry ``in_digits`` decimals, rounded half-even to
+    ``out_digits`` (an aggregate).
+
+    The values are summed as exact integers and divided once, so a mean that
+    lies exactly on a tie stays a tie whatever the summation order, instead
+    of drifting a binary ulp either way.  NULL over no values.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    units = F.sum(F.rint(c * F.lit(float(10 ** in_digits))).cast("long"))
+    step = F.count(c) * F.lit(10 ** (in_digits - out_digits))
+    return F.rint(units / step) / F.lit(float(10 ** out_digits))
+
+
 def safe_ratio(num: Column, den: Column, default: Column | float | None = 0.0) -> Column:
     """num / den, or ``default`` when den is NULL or <= 0 (no ANSI error)."""
     d = default if isinstance(default, Column) else F.lit(default)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabwise.functions.numeric import round_even
+from cabwise.functions.numeric import mean_round_even, round_even
 from cabwise.functions.text import NON_TRANSPORT, WAVE_0330, WAVE_0430
 from cabwise.operators.common import bounded_broadcast
 from cabwise.operators.employees import office_km, safety_priority, security_escort
@@ -19,7 +19,7 @@ def workforce_kpis(cur: DataFrame, threshold: float = 7.0, policy: Policy = DEFA
         F.count(F.lit(1)).alias("employees"),
         F.coalesce(F.avg("predicted_extension_minutes"), F.lit(0.0)).alias("avg_extension_minutes"),
         F.count_if(safety_priority(policy) >= threshold).alias("high_priority_count"),
-        F.coalesce(round_even(F.avg(office_km(policy, 3)), 2), F.lit(0.0)).alias("avg_distance_km"),
+        F.coalesce(mean_round_even(office_km(policy, 3), 3, 2), F.lit(0.0)).alias("avg_distance_km"),
     )
 
 
@@ -44,7 +44,7 @@ def hub_shift_summary(users: DataFrame, policy: Policy = DEFAULT_POLICY) -> Data
         .groupBy("hub", "transport_shift")
         .agg(
             F.count(F.lit(1)).alias("riders"),
-            round_even(F.avg(office_km(policy, 3)), 2).alias("avg_distance_km"),
+            mean_round_even(office_km(policy, 3), 3, 2).alias("avg_distance_km"),
             F.count_if(security_escort(policy)).alias("escorts"),
             F.count_if(F.col("gender") == "Female").alias("female_riders"),
         )

@@ -57,18 +57,18 @@ def allocations(spark: SparkSession, root: str) -> DataFrame:
 def hub_allocation_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Allocate riders to hubs, tier their drops; write allocation, hub summary
     and drop summary; return the hub summary."""
-    from cabwise.functions.numeric import round_even
+    from cabwise.functions.numeric import mean_round_even
 
     out = out_dir or output_dir(spark, root, "hub_allocation")
     write_table(allocations(spark, root), f"{out}/allocations")
     alloc = spark.read.parquet(f"{out}/allocations")
     hub_summary = alloc.groupBy("pickup_hub").agg(
         F.count(F.lit(1)).alias("employee_count"),
-        round_even(F.avg("pickup_distance_km"), 2).alias("avg_pickup_distance_km"),
+        mean_round_even("pickup_distance_km", 2, 2).alias("avg_pickup_distance_km"),
         F.count_if("requires_security_escort").alias("escort_required_count"),
     )
     drop_summary = alloc.groupBy("transport_eligibility").agg(
-        F.count(F.lit(1)).alias("employee_count"), round_even(F.avg("distance_from_office_km"), 2).alias("avg_distance_from_office_km")
+        F.count(F.lit(1)).alias("employee_count"), mean_round_even("distance_from_office_km", 2, 2).alias("avg_distance_from_office_km")
     )
     write_table(hub_summary, f"{out}/hub_summary")
     write_table(drop_summary, f"{out}/drop_summary")

@@ -27,6 +27,11 @@ def _hav(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
     return f"(2 * 6371.0088 * asin(sqrt(CASE WHEN ({a}) < 0 THEN 0.0 WHEN ({a}) > 1 THEN 1.0 ELSE ({a}) END)))"
 
 
+def _mean_r(x: str, din: int, dout: int) -> str:
+    """Mean of values with din decimals, summed as integers, rounded half-even to dout."""
+    return f"(round_even(sum(round_even(({x}) * {10 ** din}.0, 0)::BIGINT) / (count({x}) * {10 ** (din - dout)}), 0) / {10 ** dout}.0)"
+
+
 OFFICE_KM = _r(_hav("home_lat", "home_lon", "11.0168", "76.9558"), 3)
 _SHIFT_PADDED = "(CASE WHEN regexp_full_match(trim(l.transport_shift), '[0-9]:[0-9]{2}') THEN '0' || trim(l.transport_shift) ELSE trim(l.transport_shift) END)"
 
@@ -173,7 +178,7 @@ d AS (SELECT p.employee_id, p.escort, hh.hub_name,
         {_r('sqrt(pow(p.x - hh.hx, 2) + pow(p.y - hh.hy, 2)) / 1000.0', 2)} AS km,
         row_number() OVER (PARTITION BY p.employee_id ORDER BY sqrt(pow(p.x - hh.hx, 2) + pow(p.y - hh.hy, 2)), hh.hub_ord) AS rn
       FROM p, hh)
-SELECT hub_name AS pickup_hub, count(*) AS employee_count, {_r('avg(km)', 2)} AS avg_pickup_distance_km,
+SELECT hub_name AS pickup_hub, count(*) AS employee_count, {_mean_r('km', 2, 2)} AS avg_pickup_distance_km,
   count(*) FILTER (WHERE escort) AS escort_required_count
 FROM d WHERE rn = 1 GROUP BY hub_name"""
 
@@ -189,11 +194,11 @@ WORKFORCE_KPIS_SQL = f"""WITH {CURRENT_STAFF_CTE}
 SELECT count(*) AS employees, coalesce(avg(predicted_extension_minutes), 0.0) AS avg_extension_minutes,
   count(*) FILTER (WHERE least(1.0 + CASE WHEN gender = 'Female' THEN 3.0 ELSE 0.0 END
         + CASE WHEN coalesce(logout_hour IN (0, 3, 4), false) THEN 3.0 ELSE 0.0 END, 10.0) >= 7) AS high_priority_count,
-  coalesce({_r('avg(km)', 2)}, 0.0) AS avg_distance_km
+  coalesce({_mean_r('km', 3, 2)}, 0.0) AS avg_distance_km
 FROM scored"""
 
 HUB_SHIFT_SUMMARY_SQL = f"""WITH {CURRENT_STAFF_CTE}
-SELECT hub, transport_shift, count(*) AS riders, {_r('avg(km)', 2)} AS avg_distance_km,
+SELECT hub, transport_shift, count(*) AS riders, {_mean_r('km', 3, 2)} AS avg_distance_km,
   count(*) FILTER (WHERE escort) AS escorts, count(*) FILTER (WHERE gender = 'Female') AS female_riders
 FROM scored WHERE uses_company_transport AND transport_shift IN ('03:30', '04:30') AND hub IS NOT NULL
 GROUP BY hub, transport_shift"""

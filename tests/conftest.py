@@ -58,3 +58,23 @@ def rows(df_or_rows) -> list[tuple]:
     data = df_or_rows.collect() if hasattr(df_or_rows, "collect") else df_or_rows
     out = [tuple(norm(x) for x in r) for r in data]
     return sorted(out, key=lambda r: tuple((x is None, str(type(x)), str(x)) for x in r))
+
+
+def _key(r):
+    # sort on everything but floats first, so float noise cannot reorder rows
+    return (tuple((x is None, str(x)) for x in r if not isinstance(x, float)), tuple((x is None, str(x)) for x in r))
+
+
+def assert_same_rows(got, want, rel: float = 1e-12):
+    """Same rows in any order; floats equal up to ``rel`` relative error
+    (unrounded means may differ by a binary ulp between engines)."""
+    a = sorted((tuple(r) for r in (got.collect() if hasattr(got, "collect") else got)), key=_key)
+    b = sorted((tuple(r) for r in want), key=_key)
+    assert len(a) == len(b), (len(a), len(b))
+    for ra, rb in zip(a, b):
+        assert len(ra) == len(rb)
+        for x, y in zip(ra, rb):
+            if isinstance(x, float) and isinstance(y, float):
+                assert (math.isnan(x) and math.isnan(y)) or math.isclose(x, y, rel_tol=rel, abs_tol=rel), (ra, rb)
+            else:
+                assert x == y, (ra, rb)
