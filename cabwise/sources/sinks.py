@@ -10,13 +10,17 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` for this session."""
+    """The shared folder named by ``spark.checkpoint.dir`` for this session.
+
+    Where it is unset, a local session gets a temporary folder; a cluster must name one."""
     sc = spark.sparkContext
     d = sc.getConf().get("spark.checkpoint.dir", None)
     if not d:
@@ -28,6 +32,9 @@ def work_dir(spark: SparkSession) -> str:
         cp = sc.getCheckpointDir()
         if cp:
             d = cp.rsplit("/", 1)[0]
+    if not d and re.fullmatch(r"local(\[.*\])?", sc.master):  # driver and executors are one process
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        d = sc.getCheckpointDir().rsplit("/", 1)[0]
     if not d:
         raise ValueError("spark.checkpoint.dir is not set; outputs need a shared folder")
     return d
