@@ -8,12 +8,15 @@ dictionary-encoded where a page has few distinct ones and delta-encoded elsewher
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-import pyarrow as pa
 
+from cabwise.llm.storage import bounded_broadcast
 from cabwise.llm.tokens import encoder, id_lists
 
+#: Up to this many files their places are broadcast, a few dozen bytes each.
+MOST_FILES = 1_000_000
 SCHEMA = "doc_id bigint, file_start bigint, n_tokens bigint, ids array<int>"
 
 
@@ -72,4 +75,4 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     totals = rows.groupBy("file").agg(F.sum("n_tokens").alias("n"))
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     starts = totals.select("file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
-    return rows.join(starts, "file").select("doc_id", (F.col("base") + F.col("file_start")).alias("start"), "n_tokens", "ids")
+    return rows.join(bounded_broadcast(starts, MOST_FILES), "file").select("doc_id", (F.col("base") + F.col("file_start")).alias("start"), "n_tokens", "ids")
