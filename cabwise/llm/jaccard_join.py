@@ -57,6 +57,28 @@ def block_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
+def folded_sketch(shingles: np.ndarray) -> bytes:
+    """The set's sketch folded to about one bit for each shingle; a power of two, so that sketches fold to a common length."""
+    bits = max(256, 1 << (len(shingles) - 1).bit_length()) if len(shingles) else 256
+    return np.packbits(np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1).tobytes()
+
+
+def maybe_linked(sketches: list[bytes], sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Whether each set's sketch is near enough to another one's for the sets to be linked."""
+    shortest, rows = min(map(len, sketches)) // 8, []
+    for sketch in sketches:
+        bits = np.frombuffer(sketch, np.uint64)
+        rows.append(np.bitwise_xor.reduce(bits.reshape(-1, shortest), axis=0))
+    bits, near = np.array(rows), np.zeros(len(rows), bool)
+    for k in range(len(rows) - 1):
+        apart = np.bitwise_count(bits[k + 1 :] ^ bits[k]).sum(axis=1, dtype=np.int64)
+        close = (100 + percent) * apart <= (100 - percent) * (sizes[k + 1 :] + sizes[k])
+        if close.any():
+            near[k] = True
+            near[k + 1 :] |= close
+    return near
+
+
 def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
     ends = np.cumsum([0, *map(len, arrays)])
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*arrays, np.zeros(0, np.uint64)]).view(np.int64)))
@@ -84,8 +106,9 @@ def linked_roots(sets: list[np.ndarray], percent: int) -> np.ndarray:
     owner, column = owner[shared], np.unique(column[shared], return_inverse=True)[1]
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
-    common, width = np.zeros((n, n), np.float32), max(1, (1 << 22) // n)
-    for at in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+    common, columns = np.zeros((n, n), np.float32), int(column[-1]) + 1 if len(column) else 0
+    width = max(1, min((1 << 22) // n, columns))
+    for at in range(0, columns, width):
         a, b = np.searchsorted(column, [at, at + width])
         has = np.zeros((n, width), np.float32)
         has[owner[a:b], column[a:b] - at] = 1
@@ -115,24 +138,61 @@ def _candidates(keys: DataFrame) -> DataFrame:
     return met.join(spans.where("low < high OR low = head").select("head"), "head")
 
 
-def _compare(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Edges ``(a, b)`` that connect the linked sets of each group.  A large group is dealt out as pairs of its parts."""
+def _by_group(rows: DataFrame, keys: list[str], schema: str, result) -> DataFrame:
+    """Apply ``result`` to the rows of each group.  Most groups are tiny, so they travel many at a time."""
+
+    def mapped(batches):
+        rest = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            table = table if rest is None else pa.concat_tables([rest, table])
+            marks = np.stack([table[k].to_numpy() for k in keys])
+            edges = [0, *(np.flatnonzero((marks[:, 1:] != marks[:, :-1]).any(axis=0)) + 1).tolist()]
+            rest = table.slice(edges[-1])
+            yield from _results(table, edges, result)
+        if rest is not None and rest.num_rows:
+            yield from _results(rest, [0, rest.num_rows], result)
+
+    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(mapped, schema)
+
+
+def _results(table: pa.Table, edges: list[int], result):
+    found = [result(table.slice(a, b - a).combine_chunks()) for a, b in zip(edges[:-1], edges[1:]) if b - a > 1]
+    if found:
+        yield from pa.concat_tables(found).combine_chunks().to_batches()
+
+
+def _deal(groups: DataFrame) -> DataFrame:
+    """``head, p, q, row_id``: groups with large ones dealt out as pairs of their parts."""
     sizes = groups.groupBy("head").agg(F.greatest(F.ceil(F.count("*") / PART_SETS), F.ceil(F.sum("size") / PART_SHINGLES)).cast("int").alias("parts"))
     own = groups.join(sizes, "head").withColumn("part", F.pmod(F.xxhash64("row_id"), "parts").cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
-    dealt = own.select("head", "row_id", "part", other).select("head", "row_id", F.least("part", "other").alias("p"), F.greatest("part", "other").alias("q"))
+    return own.select("head", "row_id", "part", other).select("head", F.least("part", "other").alias("p"), F.greatest("part", "other").alias("q"), "row_id")
+
+
+def _compare(groups: DataFrame, sketches: DataFrame, sets_of, percent: int) -> DataFrame:
+    """Edges ``(a, b)`` that connect the linked sets of each group.
 
-    def compared(table: pa.Table) -> pa.Table:
+    Sketches go first: only rows whose sketch is near another one's of the group fetch
+    their sets, which ``sets_of`` makes for a table of row ids.
+    """
+    keys = ["head", "p", "q"]
+
+    def near(table: pa.Table) -> pa.Table:
+        close = maybe_linked(table["sketch"].to_pylist(), table["size"].to_numpy(), percent)
+        return table.select([*keys, "row_id"]).filter(pa.array(close))
+
+    def linked(table: pa.Table) -> pa.Table:
+        table = table.sort_by("row_id")
         rows, found = table["row_id"].to_numpy(), table["shingles"].combine_chunks()
-        ends = found.offsets.to_numpy()
-        values = found.values.to_numpy()
-        order = np.argsort(rows)
-        roots = linked_roots([values[ends[k] : ends[k + 1]] for k in order], percent) if len(rows) > 1 else np.arange(len(rows))
-        rows = rows[order]
+        ends, values = found.offsets.to_numpy(), found.values.to_numpy()
+        roots = linked_roots([values[a:b] for a, b in zip(ends[:-1], ends[1:])], percent)
         hung = roots != np.arange(len(rows))
         return pa.table({"a": rows[hung], "b": rows[roots[hung]]})
 
-    return dealt.join(sets, "row_id").groupBy("head", "p", "q").applyInArrow(compared, "a bigint, b bigint")
+    dealt = _deal(groups).join(sketches.select("row_id", "size", "sketch"), "row_id")
+    close = stored(_by_group(dealt, keys, "head bigint, p int, q int, row_id bigint", near), "close")
+    return _by_group(close.join(sets_of(close.select("row_id").distinct()), "row_id"), keys, "a bigint, b bigint", linked)
 
 
 def find_links(rows: DataFrame, row_col: str, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -153,10 +213,11 @@ def find_links(rows: DataFrame, row_col: str, words: int = 5, percent: int = 80,
             "size": pa.array([len(x) for x in sets], pa.int64()),
             "same": pa.array([np.bitwise_xor.reduce(x, initial=np.uint64(0)).astype(np.int64) for x in sets], pa.int64()),
             "total": pa.array([spread(x).sum(dtype=np.uint64).astype(np.int64) for x in sets], pa.int64()),
+            "sketch": pa.array([folded_sketch(x) for x in sets], pa.binary()),
             "keys": _lists([block_keys(x, percent) for x in sets]),
         }
 
-    sketches = stored(_map_shingles(texts, words, "row_id bigint, doc_id bigint, size bigint, same bigint, total bigint, keys array<bigint>", sketched), "sketches")
+    sketches = stored(_map_shingles(texts, words, "row_id bigint, doc_id bigint, size bigint, same bigint, total bigint, sketch binary, keys array<bigint>", sketched), "sketches")
     known, full = ["size", "same", "total"], sketches.where("size > 0")
     # the row with the smallest id speaks for its class; a NULL id comes last
     head = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id")).alias("head")
@@ -164,10 +225,12 @@ def find_links(rows: DataFrame, row_col: str, words: int = 5, percent: int = 80,
     copies = full.join(bounded_broadcast(classes.where("n > 1"), MOST_BROADCAST).select(*known, F.col("row_id").alias("speaker")), known).where("row_id <> speaker").select("row_id")
     single = full.join(bounded_broadcast(stored(copies, "copies"), MOST_BROADCAST), "row_id", "left_anti")
     groups = stored(_candidates(single.select("row_id", "size", F.explode("keys").alias("key"))), "groups")
-    wanted = bounded_broadcast(groups.select("row_id").distinct(), MOST_BROADCAST)
-    sets = _map_shingles(texts.join(wanted, "row_id", "left_semi"), words, "row_id bigint, shingles array<bigint>", lambda part, found: {"row_id": part["row_id"], "shingles": _lists(found)})
-    roots = components(_compare(groups, sets, percent)).withColumnRenamed("node", "row_id")
 
+    def sets_of(wanted: DataFrame) -> DataFrame:
+        chosen = texts.join(bounded_broadcast(wanted, MOST_BROADCAST), "row_id", "left_semi")
+        return _map_shingles(chosen, words, "row_id bigint, shingles array<bigint>", lambda part, found: {"row_id": part["row_id"], "shingles": _lists(found)})
+
+    roots = components(_compare(groups, sketches, sets_of, percent)).withColumnRenamed("node", "row_id")
     placed = classes.join(roots, "row_id", "left").withColumn("root", F.coalesce("root", "row_id"))
     heads = placed.groupBy("root").agg(F.min("head").alias("first"), F.sum("n").alias("members")).where("members > 1")
     joined = stored(placed.join(heads, "root").select(*known, "first"), "components")
