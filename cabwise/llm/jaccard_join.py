@@ -58,24 +58,30 @@ def block_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
 
 
 def folded_sketch(shingles: np.ndarray) -> bytes:
-    """The set's sketch folded to about one bit for each shingle; a power of two, so that sketches fold to a common length."""
-    bits = max(256, 1 << (len(shingles) - 1).bit_length()) if len(shingles) else 256
+    """The set's sketch folded to two to four bits for each shingle; a power of two, so that sketches fold to a common length."""
+    bits = max(64, 2 << (len(shingles) - 1).bit_length()) if len(shingles) else 64
     return np.packbits(np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1).tobytes()
 
 
 def maybe_linked(sketches: list[bytes], sizes: np.ndarray, percent: int) -> np.ndarray:
-    """Whether each set's sketch is near enough to another one's for the sets to be linked."""
-    shortest, rows = min(map(len, sketches)) // 8, []
-    for sketch in sketches:
-        bits = np.frombuffer(sketch, np.uint64)
-        rows.append(np.bitwise_xor.reduce(bits.reshape(-1, shortest), axis=0))
-    bits, near = np.array(rows), np.zeros(len(rows), bool)
-    for k in range(len(rows) - 1):
-        apart = np.bitwise_count(bits[k + 1 :] ^ bits[k]).sum(axis=1, dtype=np.int64)
-        close = (100 + percent) * apart <= (100 - percent) * (sizes[k + 1 :] + sizes[k])
-        if close.any():
-            near[k] = True
-            near[k + 1 :] |= close
+    """Whether each set's size and sketch are near enough to another one's for the sets to be linked.
+
+    The smaller of two linked sets has over half the size of the other, so their sketches are equally long or one
+    is twice as long and is folded.
+    """
+    lengths, near = np.array([len(x) // 8 for x in sketches]), np.zeros(len(sketches), bool)
+    for length in np.unique(lengths):
+        rows = np.flatnonzero((lengths == length) | (lengths == 2 * length))
+        rows = rows[np.argsort(lengths[rows], kind="stable")]
+        bits = np.array([np.bitwise_xor.reduce(np.frombuffer(sketches[k], np.uint64).reshape(-1, length), axis=0) for k in rows])
+        size = sizes[rows]
+        for k in range(min(int((lengths == length).sum()), len(rows) - 1)):
+            others = size[k + 1 :]
+            apart = np.bitwise_count(bits[k + 1 :] ^ bits[k]).sum(axis=1, dtype=np.int64)
+            close = ((100 + percent) * apart <= (100 - percent) * (others + size[k])) & (100 * np.minimum(others, size[k]) >= percent * np.maximum(others, size[k]))
+            if close.any():
+                near[rows[k]] = True
+                near[rows[k + 1 :][close]] = True
     return near
 
 
