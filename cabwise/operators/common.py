@@ -1,4 +1,4 @@
-"""Helpers shared by the jobs: checked broadcasts and latest-row selection."""
+"""Helpers shared by the jobs: broadcasts behind a check of the table's size."""
 
 from __future__ import annotations
 
@@ -7,45 +7,19 @@ from pyspark.sql import functions as F
 
 from cabwise.sources.tables import MAX_DIMENSION_ROWS
 
-_row_counts: dict = {}
+
+def _is_small(df: DataFrame, max_rows: int) -> bool:
+    return df.limit(max_rows + 1).count() <= max_rows
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_DIMENSION_ROWS) -> DataFrame:
     """Hint a broadcast only after checking the row count; larger inputs fall
-    back to a shuffle join chosen by Spark.  Counts are cached per plan."""
-    try:
-        key = df.semanticHash()
-    except Exception:
-        key = None
-    n = _row_counts.get(key) if key is not None else None
-    if n is None:
-        n = df.count()
-        if key is not None:
-            _row_counts[key] = n
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def latest_by(df: DataFrame, keys: list[str], order: list[Column], payload: list[str]) -> DataFrame:
-    """One row per ``keys``: the row with the largest ``order`` tuple.
-
-    Implemented as ``max(struct(order..., payload...))`` so Spark aggregates
-    partially before the shuffle: a hot key (one badge holding a third of the
-    rows) is reduced map-side instead of landing whole in one task.  Payload
-    columns complete the total order, so the result never depends on row order.
-    """
-    ord_fields = [o.alias(f"_o{i}") for i, o in enumerate(order)]
-    packed = F.struct(*ord_fields, *[F.col(c) for c in payload])
-    agg = df.groupBy(*keys).agg(F.max(packed).alias("_best"))
-    return agg.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in payload])
-
-
-def null_last_desc(c: Column) -> list[Column]:
-    """Ordering columns (for max) under which larger values win and NULL loses."""
-    return [c.isNotNull(), c]
-
-
-def null_last_asc(c: Column, neg) -> list[Column]:
-    """Ordering columns (for max) under which smaller values win and NULL loses.
-
-    ``neg`` maps the value to one whose larger means smaller original."""
-    return [c.isNotNull(), neg(c)]
+    back to a shuffle join chosen by Spark."""
+    return F.broadcast(df) if _is_small(df, max_rows) else df
+
+
+def broadcast_array(df: DataFrame, fields: list[Column | str], name: str, max_rows: int = MAX_DIMENSION_ROWS) -> DataFrame:
+    """A dimension table as one broadcast row that holds all its rows in the array ``name``."""
+    if not _is_small(df, max_rows):
+        raise ValueError(f"a table of over {max_rows} rows is too large to send to every task")
+    return F.broadcast(df.agg(F.collect_list(F.struct(*fields)).alias(name)))

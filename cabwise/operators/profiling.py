@@ -94,8 +94,8 @@ def column_profile(frames: list[tuple[str, DataFrame, list[str]]]) -> DataFrame:
     allv = parts[0]
     for p in parts[1:]:
         allv = allv.unionByName(p)
-    return allv.filter(F.col("v").isNotNull()).groupBy("table_name", "column_name").agg(
-        F.count(F.lit(1)).alias("count"),
+    return allv.groupBy("table_name", "column_name").agg(
+        F.count("v").alias("count"),
         F.avg("v").alias("mean"),
         F.stddev_samp("v").alias("std"),
         F.min("v").alias("min"),

@@ -51,7 +51,7 @@ def employee_violations(cur: DataFrame, policy: Policy = DEFAULT_POLICY) -> Data
         (F.col("gender").isNull(), "GENDER"),
         (F.col("hub").isNull(), "HUB"),
         (F.col("transport_shift").isNull(), "SHIFT"),
-        (ext.isNull() | ~ext.isin(NO_EXTENSION, EXTEND_TO_0430, EXTEND_BEYOND_0630), "EXTENSION_CATEGORY"),
+        (ext.isNull(), "EXTENSION_CATEGORY"),
         (mins.isNull() | ~mins.between(0, 240), "EXTENSION_MINUTES"),
         (~F.coalesce(F.col("status").isin("Active", "Inactive"), F.lit(False)), "STATUS"),
         (~lat_bad & ~lon_bad & (km > policy.operating_radius_km), "RADIUS"),
@@ -64,7 +64,7 @@ def policy_checks(cur: DataFrame, hubs: DataFrame, target: float | None = None,
     target = policy.female_target if target is None else target
     margin = policy.female_margin if margin is None else margin
     radius = policy.hub_radius_km if radius_km is None else radius_km
-    share = cur.agg((F.count_if(F.col("gender") == "Female") / F.count("gender")).alias("s")).select(
+    share = cur.agg(F.try_divide(F.count_if(F.col("gender") == "Female"), F.count("gender")).alias("s")).select(
         _check("FEMALE_SHARE", F.col("s"), F.col("s").isNull() | (F.abs(F.col("s") - target) <= margin + 1e-12)).alias("_c")
     ).select("_c.*")
     km = haversine_km("latitude", "longitude", policy.office_lat, policy.office_lon)
@@ -72,10 +72,11 @@ def policy_checks(cur: DataFrame, hubs: DataFrame, target: float | None = None,
     return share.unionByName(hub_rows)
 
 
-def verify_employees(cur: DataFrame, bounds: dict | None = None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def verify_employees(cur: DataFrame, file_columns: list[str], bounds: dict | None = None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Workforce bounds over current staff; ``file_columns`` are the columns that the delivered table has."""
     b = {"users": (0.475, 0.525), "share_0330": (0.35, 0.45), "share_0430": (0.55, 0.65), "max_home_km": 50.0}
     b.update(bounds or {})
-    missing = float(len([c for c in CURRENT_STAFF_COLUMNS if c not in cur.columns]))
+    missing = float(len([c for c in CURRENT_STAFF_COLUMNS if c not in file_columns]))
     user = F.col("uses_company_transport") == F.lit(True)
     km = haversine_km("home_lat", "home_lon", policy.office_lat, policy.office_lon)
     one = cur.agg(

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from cabwise.functions.geo import EARTH_RADIUS_KM, haversine_km, haversine_km_r3, project_x, project_y
 from cabwise.functions.numeric import round_even
 from cabwise.operators.blocks import pair_distance_sums
-from cabwise.operators.common import bounded_broadcast
+from cabwise.operators.common import broadcast_array
+from cabwise.policy import DEFAULT_POLICY, Policy
 
 GROUP = ["hub", "transport_shift"]
 DEFAULT_BLOCK_ROWS = 2048
-MAX_HUBS = 100_000
 
 
 def rider_points(users: DataFrame) -> DataFrame:
@@ -33,15 +33,10 @@ def rider_points(users: DataFrame) -> DataFrame:
 # --- nearest hub ------------------------------------------------------------------
 
 
-def hub_array(hubs: DataFrame) -> DataFrame:
-    """The hub dimension as one row holding an array of projected hubs."""
-    h = hubs.select(F.struct("hub_ord", "hub_name", project_x("longitude").alias("x"), project_y("latitude").alias("y")).alias("h"))
-    return h.agg(F.collect_list("h").alias("_hubs"))
-
-
 def with_hub_array(df: DataFrame, hubs: DataFrame) -> DataFrame:
-    """Attach the hub array (one checked-size broadcast row) to every row."""
-    return df.join(bounded_broadcast(hub_array(hubs), 1), F.lit(True), "inner")
+    """Attach all hubs, projected, to every row as one array."""
+    fields = ["hub_ord", "hub_name", project_x("longitude").alias("x"), project_y("latitude").alias("y")]
+    return df.join(broadcast_array(hubs, fields, "_hubs"), F.lit(True), "inner")
 
 
 def _planar(xc: Column, yc: Column, h) -> Column:
@@ -239,20 +234,18 @@ def cluster_search_range(users: DataFrame) -> DataFrame:
     return out.withColumn("usable_k_max", F.when(n > 2, F.least(F.col("k_max"), (n - 1).cast("int"))).cast("int"))
 
 
-def density_grid(users: DataFrame, gridsize: int = 25) -> DataFrame:
+def density_grid(users: DataFrame, gridsize: int = 25, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Counts of rider homes per hexagonal cell (x = longitude, y = latitude).
 
-    Two offset rectangular lattices over the data bounds; each point goes to
-    the nearer lattice centre (hexagon metric with the sqrt(3) aspect).
+    Two offset rectangular lattices cover the service box; each home goes to the nearer
+    lattice centre (hexagon metric with the sqrt(3) aspect).  Homes outside the box are
+    counted in one row without a cell.
     """
+    lat0, lat1, lon0, lon1 = policy.service_box
+    served = F.col("home_lat").between(lat0, lat1) & F.col("home_lon").between(lon0, lon1)
     pts = users.filter(F.col("home_lat").isNotNull() & F.col("home_lon").isNotNull())
-    nx = gridsize
-    ny = int(nx / math.sqrt(3))
-    b = pts.agg(F.min("home_lon").alias("_x0"), F.max("home_lon").alias("_x1"), F.min("home_lat").alias("_y0"), F.max("home_lat").alias("_y1"))
-    pad = (F.col("_x1") - F.col("_x0")) * 1e-9
-    b = b.select((F.col("_x0") - pad).alias("_x0"), (F.col("_x1") + pad).alias("_x1"), "_y0", "_y1")
-    b = b.withColumns({"_sx": (F.col("_x1") - F.col("_x0")) / nx, "_sy": F.greatest(F.col("_y1") - F.col("_y0"), F.lit(1e-12)) / ny})
-    j = pts.join(F.broadcast(b), F.lit(True), "inner")
+    step_x, step_y = (lon1 - lon0) / gridsize, (lat1 - lat0) / int(gridsize / math.sqrt(3))
+    j = pts.withColumns({"_served": served, "_x0": F.lit(lon0), "_y0": F.lit(lat0), "_sx": F.lit(step_x), "_sy": F.lit(step_y)})
     ix = (F.col("home_lon") - F.col("_x0")) / F.col("_sx")
     iy = (F.col("home_lat") - F.col("_y0")) / F.col("_sy")
     j = j.withColumns({"_ix": ix, "_iy": iy})
@@ -262,10 +255,15 @@ def density_grid(users: DataFrame, gridsize: int = 25) -> DataFrame:
     d2 = F.pow(F.col("_ix") - ix2 - 0.5, 2) + 3.0 * F.pow(F.col("_iy") - iy2 - 0.5, 2)
     first = d1 < d2
     cell = j.select(
-        F.when(first, 0).otherwise(1).alias("lattice"),
-        F.when(first, ix1).otherwise(ix2).cast("int").alias("col"),
-        F.when(first, iy1).otherwise(iy2).cast("int").alias("row"),
-        F.when(first, F.col("_x0") + ix1 * F.col("_sx")).otherwise(F.col("_x0") + (ix2 + 0.5) * F.col("_sx")).alias("centre_lon"),
-        F.when(first, F.col("_y0") + iy1 * F.col("_sy")).otherwise(F.col("_y0") + (iy2 + 0.5) * F.col("_sy")).alias("centre_lat"),
+        *[
+            F.when(F.col("_served"), value).alias(name)
+            for name, value in {
+                "lattice": F.when(first, 0).otherwise(1),
+                "col": F.when(first, ix1).otherwise(ix2).cast("int"),
+                "row": F.when(first, iy1).otherwise(iy2).cast("int"),
+                "centre_lon": F.when(first, F.col("_x0") + ix1 * F.col("_sx")).otherwise(F.col("_x0") + (ix2 + 0.5) * F.col("_sx")),
+                "centre_lat": F.when(first, F.col("_y0") + iy1 * F.col("_sy")).otherwise(F.col("_y0") + (iy2 + 0.5) * F.col("_sy")),
+            }.items()
+        ]
     )
     return cell.groupBy("lattice", "col", "row").agg(F.count(F.lit(1)).alias("riders"), F.first("centre_lon").alias("centre_lon"), F.first("centre_lat").alias("centre_lat"))

@@ -95,3 +95,15 @@ def hub_capacity_alert(spark, root):
     return prof.hub_capacity_alert(daily_fleet_plan_frame(spark, root), inputs.hubs(spark, root))
 
 
+
+
+def hub_wave_seat_gap(spark, root):
+    return fl.seat_gap(daily_fleet_plan_frame(spark, root), inputs.roster(spark, root))
+
+
+def escort_roster_plan(spark, root):
+    return fl.escort_roster(inputs.roster(spark, root), inputs.current(spark, root))
+
+
+def vendor_sla_breaches(spark, root):
+    return trip_ops.sla_breaches(inputs.trips(spark, root), inputs.vendors(spark, root))

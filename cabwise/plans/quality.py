@@ -42,7 +42,8 @@ def policy_checks(spark, root):
 
 
 def verify_employees(spark, root, bounds=None):
-    return q.verify_employees(inputs.current(spark, root), bounds)
+    file_columns = spark.read.parquet(tables.table_path(root, "staff")).columns
+    return q.verify_employees(inputs.current(spark, root), file_columns, bounds)
 
 
 def verify_activity(spark, root):
@@ -56,7 +57,7 @@ def verify_pricing(spark, root):
 
 def verification_report(spark, root, out_dir: str | None = None, raise_on_failure: bool = False):
     """One verdict over all checks, written as JSON; optionally raise when FAILED
-    (the command-line runner turns that into a failing exit status)."""
+    (``python -m cabwise.verify`` turns that into a failing exit status)."""
     report = q.verification_report([verify_employees(spark, root), verify_activity(spark, root), verify_pricing(spark, root), policy_checks(spark, root)])
     out = out_dir or output_dir(spark, root, "verification_report")
     write_json_row(report, out)
