@@ -70,20 +70,27 @@ def _score_table(oof: DataFrame, models) -> DataFrame:
     )
 
 
+def data_version(df: DataFrame) -> str:
+    """A name for the rows of ``df``: the same for the same rows in any order, another one after any change."""
+    n, total = df.agg(F.count("*"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()
+    return f"{n}_{total or 0}"
+
+
 def _cv_scores(spark, root, direction, n_splits, trees, rounds, lagged, target, keys):
-    """Cross-validation scores per candidate, persisted per data folder and
-    settings: the benchmark and the forecast job share one model search."""
+    """Cross-validation scores per candidate and the folder of the search, which
+    is kept per demand data and settings: the benchmark and the forecast job
+    share one model search, and changed data starts a new one."""
     from cabwise.sources.sinks import path_exists
 
-    path = output_dir(spark, root, f"{direction}_demand_cv/splits={n_splits}_trees={trees}_rounds={rounds}")
+    path = output_dir(spark, root, f"{direction}_demand_cv/splits={n_splits}_trees={trees}_rounds={rounds}/data={data_version(lagged)}")
     if path_exists(spark, f"{path}/scores/_SUCCESS"):
-        return spark.read.parquet(f"{path}/scores"), None
+        return spark.read.parquet(f"{path}/scores"), path
     data, feats, vocab, oof = _benchmark(lagged, target, keys, ml.REGRESSORS, n_splits, trees, rounds)
     write_table(oof, f"{path}/oof")
     oof = spark.read.parquet(f"{path}/oof")
     write_table(_score_table(oof, ml.REGRESSORS), f"{path}/scores")
     data.unpersist()
-    return spark.read.parquet(f"{path}/scores"), oof
+    return spark.read.parquet(f"{path}/scores"), path
 
 
 def demand_model_benchmark(spark: SparkSession, root: str, direction: str = "logout", n_splits: int = 5, trees: int = 200, rounds: int = 200):
@@ -106,11 +113,9 @@ def demand_forecast_job(spark: SparkSession, root: str, direction: str = "logout
     """Select the demand model by CV, refit it on all history, save it with its
     feature list and metrics, write out-of-fold residuals, and forecast
     tomorrow per series (Parquet and CSV)."""
-    from cabwise.sources.sinks import output_dir as _od
-
     lagged, target, keys = _direction(spark, root, direction)
     lagged = lagged.cache()
-    scores, _ = _cv_scores(spark, root, direction, n_splits, trees, rounds, lagged, target, keys)
+    scores, search = _cv_scores(spark, root, direction, n_splits, trees, rounds, lagged, target, keys)
     kind = scores.filter("is_best").first()["model"]
     data, feats, vocab = _demand_design(lagged, keys)
     data = data.withColumn("label", F.col(target).cast("double")).coalesce(1).cache()
@@ -118,8 +123,7 @@ def demand_forecast_job(spark: SparkSession, root: str, direction: str = "logout
     model = ml.fit_pipeline(data, feats, ml.regressor(kind, "label", trees, rounds))
     metrics = {r["model"]: {"mae": r["mae"], "rmse": r["rmse"], "r2": r["r2"]} for r in scores.collect()}
     ml.save_model(model, f"{out}/model_{kind}", feats, {"selected": kind, "cv": metrics}, spark)
-    cv_path = _od(spark, root, f"{direction}_demand_cv/splits={n_splits}_trees={trees}_rounds={rounds}")
-    oof = spark.read.parquet(f"{cv_path}/oof")
+    oof = spark.read.parquet(f"{search}/oof")
     write_table(oof.filter(F.col("model") == kind).withColumn("error", F.col("actual") - F.col("predicted")), f"{out}/residuals")
     nxt = next_day_features(lagged, keys)
     nxt, _ = ml.one_hot(nxt, vocab, drop_first=False)
