@@ -61,6 +61,20 @@ def clean_attendance(raw: DataFrame) -> DataFrame:
     return normalize_attendance_codes(resolve_attendance(raw.select(*ATTENDANCE_COLUMNS)))
 
 
+def with_raw_texts(rows: DataFrame) -> DataFrame:
+    """``rows`` with their texts kept as they arrived, in the columns of the stored daily table."""
+    return rows.withColumns({"raw_status": F.col("attendance_status"), "raw_event": F.col("operational_event")})
+
+
+def merge_arrivals(rows: DataFrame) -> DataFrame:
+    """Clean stored and newly arrived rows together.
+
+    Ties go by the raw texts, which stored rows still carry, so the result is the same
+    whatever batches the rows came in."""
+    raw = rows.withColumns({"attendance_status": F.col("raw_status"), "operational_event": F.col("raw_event")})
+    return normalize_attendance_codes(with_raw_texts(resolve_attendance(raw.select(*ATTENDANCE_COLUMNS))))
+
+
 def effective_logout(att: DataFrame) -> DataFrame:
     floored = F.greatest(F.col("overtime_minutes"), F.lit(0))
     eff = F.col("scheduled_logout") + F.make_dt_interval(mins=floored)

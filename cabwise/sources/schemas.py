@@ -38,6 +38,9 @@ ATTENDANCE = _schema(
     ("extension_category", S), ("uses_company_transport", B), ("recorded_at", TS),
 )
 
+# The stored daily table also keeps two texts as they arrived, to settle ties with later rows.
+DAILY_ATTENDANCE = _schema(*[(f.name, f.dataType) for f in ATTENDANCE.fields], ("raw_status", S), ("raw_event", S))
+
 ROSTER = _schema(("date", DT), ("employee_id", L), ("actual_logout", S), ("hub", S), ("shift", S))
 
 FLEET_UNITS = _schema(

@@ -14,7 +14,9 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -58,7 +60,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def _delete_own(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this module created in the same run."""
+    """Delete a staging folder, or a file in it, that this module created in the same run."""
     fs, p = _fs(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
@@ -128,40 +130,54 @@ class VersionedTable:
         return target
 
 
-def merge_partitions(
-    spark: SparkSession,
-    batch: DataFrame,
-    path: str,
-    partition_col: str,
-    resolve,
-    schema=None,
-) -> None:
+def within(rows: DataFrame, partition_col: str) -> Column:
+    """Condition that ``partition_col`` has one of the values it has in ``rows``.
+
+    The values are few (one for each touched partition) and enter the plan as literals,
+    so a scan of the partitioned table lists and reads those partitions only."""
+    values = [r[0] for r in rows.select(partition_col).distinct().collect()]
+    known = F.col(partition_col).isin([v for v in values if v is not None])
+    return known | F.col(partition_col).isNull() if None in values else known
+
+
+def _overwrite_partitions(spark: SparkSession, staging: str, path: str, partition_col: str, schema: StructType) -> None:
+    staged = spark.read.schema(schema).parquet(staging)
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
+
+
+def _finish_stopped_merge(spark: SparkSession, path: str, partition_col: str, schema: StructType) -> None:
+    """Apply merged rows that were staged in full but whose overwrite may not have ended.
+
+    The staging folder of an earlier run stays; a marker file says that it is done with."""
+    fs, folder = _fs(spark, f"{path}_staging")
+    for found in fs.listStatus(folder) if fs.exists(folder) else []:
+        staging, applied = found.getPath(), found.getPath().suffix("/_APPLIED")
+        if fs.exists(staging.suffix("/_SUCCESS")) and not fs.exists(applied):
+            _overwrite_partitions(spark, staging.toString(), path, partition_col, schema)
+            fs.create(applied).close()
+
+
+def merge_partitions(spark: SparkSession, batch: DataFrame, path: str, partition_col: str, resolve, schema: StructType) -> None:
     """Upsert ``batch`` into the table at ``path`` partitioned by ``partition_col``.
 
     Only partitions the batch touches are read and rewritten (dynamic partition
     overwrite); ``resolve`` turns the union of stored and new rows into one row
-    per key.  The merged rows are staged first so the overwrite never reads the
-    files it replaces.  Re-running the same batch gives the same table.
+    per key.  The merged rows are staged first, so the overwrite never reads the
+    files it replaces, and a merge that was stopped during the overwrite is
+    finished by the next one.  Re-running the same batch gives the same table.
+    One merge at a time may write to a table.
     """
     path = path.rstrip("/")
+    _finish_stopped_merge(spark, path, partition_col, schema)
     merged = batch
     if path_exists(spark, path):
-        r = spark.read if schema is None else spark.read.schema(schema)
-        stored = r.parquet(path)
-        touched = batch.select(partition_col).distinct()
-        merged = stored.join(touched, partition_col, "left_semi").unionByName(batch)
+        merged = spark.read.schema(schema).parquet(path).where(within(batch, partition_col)).unionByName(batch)
     # REBALANCE by the partition column: one writer per partition value, with
     # AQE splitting an oversized value into several files of advisory size
     merged = resolve(merged).hint("rebalance", partition_col)
     staging = f"{path}_staging/{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-    staged = spark.read.parquet(staging)
-    if schema is not None:
-        staged = staged.select(*[f.name for f in schema.fields])
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
+    merged.write.partitionBy(partition_col).parquet(staging)
+    _overwrite_partitions(spark, staging, path, partition_col, schema)
+    # without its marker first, so that a half-deleted folder never counts as complete
+    _delete_own(spark, f"{staging}/_SUCCESS")
     _delete_own(spark, staging)

@@ -16,14 +16,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cabwise.operators import attendance as att_ops
 from cabwise.operators.employees import security_escort
-from cabwise.sources.schemas import ATTENDANCE
-from cabwise.sources.sinks import merge_partitions, path_exists
+from cabwise.sources.schemas import ATTENDANCE, DAILY_ATTENDANCE
+from cabwise.sources.sinks import merge_partitions, path_exists, within
 
 DISPATCH_COUNT_COLUMNS = ["date", "hub", "dispatch_wave", "riders", "escorts"]
 
 
 def upsert_batch(batch: DataFrame, table_path: str) -> None:
-    merge_partitions(batch.sparkSession, batch, table_path, "date", att_ops.clean_attendance, schema=ATTENDANCE)
+    """Merge a batch of arrivals into the daily table."""
+    rows = att_ops.with_raw_texts(batch.select(*att_ops.ATTENDANCE_COLUMNS))
+    merge_partitions(batch.sparkSession, rows, table_path, "date", att_ops.merge_arrivals, DAILY_ATTENDANCE)
 
 
 def dispatch_counts(daily: DataFrame, staff_lookup: DataFrame) -> DataFrame:
@@ -42,7 +44,7 @@ def refresh_dispatch_counts(spark: SparkSession, touched: DataFrame, table_path:
     Every touched date gets a zero-rider marker row so that a date whose
     riders all moved away is overwritten too; readers skip riders = 0.
     """
-    daily = spark.read.schema(ATTENDANCE).parquet(table_path).join(F.broadcast(touched), "date", "left_semi")
+    daily = spark.read.schema(ATTENDANCE).parquet(table_path).where(within(touched, "date"))
     counts = dispatch_counts(daily, staff_lookup)
     marker = touched.select("date", F.lit(None).cast("string").alias("hub"), F.lit(None).cast("string").alias("dispatch_wave"), F.lit(0).cast("long").alias("riders"), F.lit(0).cast("long").alias("escorts"))
     out = counts.select(*DISPATCH_COUNT_COLUMNS).unionByName(marker)
