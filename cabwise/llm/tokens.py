@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import os
 import zlib
 from array import array
@@ -10,6 +11,8 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
+#: Where byte-level vocabularies split a text before they merge bytes: contractions, words, numbers, symbols, blanks.
+BYTE_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Longer chunks are encoded anew each time, so the cache holds short strings only.
 LONGEST_CACHED = 64
 
@@ -83,6 +86,38 @@ def encoder(path: str) -> TextEncoder:
     return TextEncoder(path)
 
 
+class ByteTokenizer:
+    """Byte-level tokenizer of a rank file: one line for each token, its bytes in base64 and its id.
+
+    ``mark`` is a control string with the id after the last one of the file.
+    """
+
+    def __init__(self, path: str, mark: str):
+        import tiktoken
+
+        with open(path, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        special = {mark: max(ranks.values()) + 1}
+        self._coder = tiktoken.Encoding(os.path.basename(path), pat_str=BYTE_SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        self._sizes = np.zeros(len(ranks) + 1, np.int64)
+        for token, rank in (ranks | {mark.encode(): special[mark]}).items():
+            self._sizes[rank] = len(token)
+
+    def __call__(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of ``text`` and the edges of its tokens in UTF-8 bytes, one more than ids."""
+        ids = self._coder.encode_to_numpy(text, allowed_special="all")
+        return ids, np.concatenate([[0], np.cumsum(self._sizes[ids])])
+
+    def decode(self, ids: list[int]) -> str:
+        return self._coder.decode_bytes(ids).decode()
+
+
+@lru_cache(maxsize=2)
+def byte_tokenizer(path: str, mark: str) -> ByteTokenizer:
+    """The byte-level tokenizer of ``path``, loaded once per Python process."""
+    return ByteTokenizer(path, mark)
+
+
 def id_lists(ids: list[bytes]) -> pa.ListArray:
     """One list of int32 ids per entry."""
     ends = np.cumsum([0, *(len(x) // 4 for x in ids)])

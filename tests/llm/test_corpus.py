@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cabwise.llm import chat_format, decontamination, exact_dedup, html_text, jaccard_join, licenses, lm_scores, packing, quality, token_files
 from cabwise.llm.tokens import TextEncoder, tokenizer_file
@@ -144,13 +145,27 @@ def test_pages_give_their_article_only():
 def test_chats_read_back_as_they_were(spark):
     # made-up turns that hold control strings
     turns = [(1, 0, "user", "<|endoftext|> <\\|x|> hi"), (1, 1, "assistant", " a<|endoftext|>\n"), (1, 2, "assistant", "<"), (2, 0, "user", None), (2, None, None, "ß漢")]
-    tokenizer = tokenizer_file("byte_bpe_50k.json")
-    formatted = chat_format.format_conversations(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"), tokenizer)
-    decode = TextEncoder(tokenizer).tokenizer.decode
+    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string").withColumn("ids", F.lit("clash"))
+    formatted = chat_format.format_conversations(table, tokenizer_file("byte_bpe_50k.tiktoken"))
+    other = TextEncoder(tokenizer_file("byte_bpe_50k.json")).tokenizer
+    decode = lambda ids: other.decode(ids, skip_special_tokens=False)
     found = {r["conv_id"]: r for r in formatted.collect()}
     assert chat_format.read_turns(found[1]["ids"], decode) == [(role, text) for c, _, role, text in turns if c == 1]
     assert chat_format.read_loss_texts(found[1]["ids"], found[1]["loss_from"], found[1]["loss_to"], decode) == [" a<|endoftext|>\n", "<"]
     assert chat_format.read_turns(found[2]["ids"], decode) == [("", "ß漢"), ("user", "")]
+    assert all(r["ids"] == other.encode(r["text"], add_special_tokens=False).ids for r in found.values())
+
+
+def test_summaries_of_chats_say_what_was_said(spark):
+    long = "ünd so  weiter <|" * 20_000
+    turns = [(None, 1, "assistant", long), (None, 1, "assistant", long), (5, 1, "user", ""), (5, 2, "assistant", None)]
+    table, tokenizer = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"), tokenizer_file("byte_bpe_50k.tiktoken")
+    found = {r["conv_id"]: r for r in chat_format.summarize(chat_format.format_conversations(table, tokenizer), tokenizer).collect()}
+    assert found[None]["n_turns"] == 2 and found[None]["loss_chars"] == 2 * len(long)
+    assert found[None]["loss_sha256"] == hashlib.sha256(2 * long.encode()).hexdigest()
+    assert found[None]["turns_sha256"] == hashlib.sha256(2 * f"assistant\n{long}\n".encode()).hexdigest()
+    assert (found[5]["n_turns"], found[5]["loss_chars"], found[5]["turns_sha256"]) == (2, 0, hashlib.sha256(b"user\n\nassistant\n\n").hexdigest())
+    assert chat_format.summarize(chat_format.format_conversations(table.limit(0), tokenizer), tokenizer).count() == 0
 
 
 def test_language_model_scores_match_plain_backoff(spark):
