@@ -4,7 +4,8 @@ A sketch has one bit for each possible hash, and every shingle of a set flips it
 bits in which two sketches differ are at most the shingles that only one set has, and a
 high similarity allows few of those for sets of a given size.  So a sketch is cut into
 more blocks than that, in bands of set size, and similar sets agree in some block whole.
-A block is kept as one number, the XOR of the addresses of its bits.
+A block is kept as one number, the XOR of the addresses of its bits.  Blocks are taken in
+a fixed order, and each set needs only as many of them as could differ, and one more.
 
 Sets that agree in a block meet in groups, which are small beside the input, and are
 compared exactly there.  Equal sets are joined before, so copies cost nothing.
@@ -23,37 +24,49 @@ from cabwise.llm.storage import bounded_broadcast, stored, without_rows
 
 #: Growth of the set size from one band to the next.
 BAND = 1.5
-#: Blocks in which similar sets agree beyond the one that is needed.
-SPARE = 2
+#: Blocks beyond those that could differ, to make up for empty ones: a share of them, and a few.
+SPARE_SHARE, SPARE = 1 / 16, 2
 #: A comparison holds two parts of a group, each with about this many sets and shingles.
 PART_SETS, PART_SHINGLES = 2048, 2_000_000
 MOST_BROADCAST = 2_000_000
 
 
-def bands(size: int, percent: int) -> list[tuple[int, int]]:
-    """(smallest size, number of blocks) of each band in which a set of ``size`` can be the smaller or larger one of a pair."""
+def most_apart(sizes: int, percent: int) -> int:
+    """The most shingles that only one of two linked sets has, if the sets have ``sizes`` shingles together."""
+    return sizes * (100 - percent) // (100 + percent)
+
+
+def bands(size: int, percent: int) -> list[tuple[int, int, int]]:
+    """(smallest size, number of blocks, blocks needed) of each band that a set of ``size`` can have a link in.
+
+    A link belongs to the band of its larger set.  The needed blocks are one more than can
+    differ between this set and the largest one that it links with in the band.
+    """
     found, low = [], 1
     while percent * low <= 100 * size:
         high = max(low, int(low * BAND))
         if high >= size:
-            found.append((low, 2 * high * (100 - percent) // (100 + percent) + 1 + SPARE))
+            apart = most_apart(2 * high, percent)
+            found.append((low, apart + 1 + SPARE + int(apart * SPARE_SHARE), most_apart(size + min(high, 100 * size // percent), percent) + 1))
         low = high + 1
     return found
 
 
 def block_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """One 64-bit key for each block of the set's sketches.
+    """64-bit keys of the set's blocks, of which any two linked sets have one in common.
 
-    Similar sets agree in more than ``SPARE`` blocks, so a set with no more empty blocks
-    than that leaves them out: they would only bring strangers together.
+    A set gives its first blocks up to the needed number of filled ones, without the empty
+    ones between them.  Take the set of a linked pair that stops first: fewer of its filled
+    blocks differ than it gives, so the other set gives one of them too.  A set with too few
+    filled blocks gives all blocks, the empty ones as well.
     """
     keys = []
-    for low, blocks in bands(len(shingles), percent):
+    for low, blocks, needed in bands(len(shingles), percent):
         sketch = np.zeros(blocks, np.uint64)
         np.bitwise_xor.at(sketch, (shingles >> np.uint64(33)) % np.uint64(blocks), shingles)
         named = spread(sketch + (np.arange(blocks, dtype=np.uint64) + np.uint64(low << 32)) * MIX[0])
-        full = sketch != 0
-        keys.append(named[full] if blocks - full.sum() <= SPARE else named)
+        filled = np.flatnonzero(sketch)[:needed]
+        keys.append(named[filled] if len(filled) == needed else named)
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 

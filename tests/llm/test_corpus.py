@@ -142,6 +142,20 @@ def test_pages_give_their_article_only():
     assert html_text.main_text(None) == html_text.main_text("<nav>x</nav>") == ""
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_linked_sets_share_a_block(percent):
+    pick = np.random.default_rng(7)
+    for _ in range(4000):
+        size = int(np.exp(pick.uniform(0, 7)))
+        apart = size * (100 - percent) // percent
+        both = pick.integers(0, 1 << 63, size + apart).astype(np.uint64)
+        # the shingles that only one set has are dealt to either at random
+        cut = size + int(pick.integers(0, apart + 1))
+        a, b = both[:cut], np.concatenate([both[:size], both[cut:]])
+        assert 100 * size >= percent * len(both)
+        assert np.intersect1d(jaccard_join.block_keys(a, percent), jaccard_join.block_keys(b, percent)).size
+
+
 def test_chats_read_back_as_they_were(spark):
     # made-up turns that hold control strings
     turns = [(1, 0, "user", "<|endoftext|> <\\|x|> hi"), (1, 1, "assistant", " a<|endoftext|>\n"), (1, 2, "assistant", "<"), (2, 0, "user", None), (2, None, None, "ß漢")]
