@@ -1,89 +1,109 @@
-"""Score documents by a letter n-gram language model with stupid backoff.
-
-One table holds how often each run of five letters occurs in all documents; all shorter
-counts are sums over it.  A letter's score is the share of its context's occurrences that
-it follows; a run that is too rare for that is judged by its last four letters, at a
-discount, and so on.  Documents are exploded to their n-grams, joined to the scores and
-summed.  Letters need no tokenizer and suit all languages, and their table is small beside
-the text, which a table of word n-grams is not.
+"""Score documents by a word n-gram language model with stupid backoff.
+
+A word's score is the share of its context's occurrences that it follows, with the two
+words before it as context; a run too rare for that is judged by its last two words, at a
+discount, and then by the word alone.
+
+The counts are nearly as large as the text, so they are never joined row by row.  Texts
+are dealt to blocks.  Each block sums its own n-grams and sends them, sorted and packed, to
+shares of the hash range; a share adds up what all blocks sent and answers each with the
+totals in the order in which it asked.
 """
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabwise.llm.decontamination import letters
-from cabwise.llm.shingles import MIX, spread
-from cabwise.llm.storage import bounded_broadcast, stored
+from cabwise.llm.shingles import MIX, WordHashes, spread
 
-ORDER = 5
-#: Discount for each letter of context given up, and the fewest occurrences that count.
+#: Discount for each word of context given up, and the fewest occurrences that count.
 DISCOUNT, LEAST = 0.4, 2
-#: Stands before the first letter of a text; :func:`letters` returns none below a space.
-START = np.ones(ORDER - 1, np.uint32)
-
-
-def ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """The run of letters that ends at each letter of ``text``, one row each, and its 64-bit key."""
-    runs = np.lib.stride_tricks.sliding_window_view(np.concatenate([START, letters(text), START[:1]]), ORDER)[:-1]
-    keys = np.zeros(len(runs), np.uint64)
-    for k in range(ORDER):
-        keys = spread(keys * MIX[0] + runs[:, k])
-    return runs, keys
-
-
-def count_ngrams(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``key, gram, n``: how often each n-gram occurs in all documents."""
-
-    def counted(batches):
-        for batch in batches:
-            for at in range(0, batch.num_rows, 512):
-                runs, keys = zip(*(ngrams(text or "") for text in batch[0].slice(at, 512).to_pylist()))
-                keys, first, n = np.unique(np.concatenate(keys), return_index=True, return_counts=True)
-                said = np.concatenate(runs)[first].astype("<u4").tobytes().decode("utf-32-le", "surrogatepass")
-                yield pa.RecordBatch.from_pydict({"key": pa.array(keys.view(np.int64)), "gram": [said[k : k + ORDER] for k in range(0, len(said), ORDER)], "n": pa.array(n, pa.int64())})
-
-    return docs.select(text_col).mapInArrow(counted, "key bigint, gram string, n bigint").groupBy("key", "gram").agg(F.sum("n").alias("n"))
-
-
-def backoff_scores(counts: DataFrame) -> DataFrame:
-    """``key, log_score`` of each n-gram: the natural logarithm of its stupid-backoff score."""
-    total = counts.agg(F.sum("n")).first()[0] or 1
-    score = None
-    for order in range(1, ORDER + 1):
-        start = ORDER - order + 1
-        seen = F.sum("n").over(Window.partitionBy(F.substring("gram", start, order)))
-        context = F.sum("n").over(Window.partitionBy(F.substring("gram", start, order - 1))) if order > 1 else F.lit(total)
-        counts = counts.withColumn(f"seen{order}", seen).withColumn(f"context{order}", context)
-        own = F.log(F.col(f"seen{order}") / F.col(f"context{order}"))
-        score = own if score is None else F.when(F.col(f"seen{order}") >= LEAST, own).otherwise(score + float(np.log(DISCOUNT)))
-    return counts.select("key", score.alias("log_score"))
-
-
-def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", most_broadcast: int = 4_000_000) -> DataFrame:
-    """``doc_id, n_chars, log_score, mean_log_score`` of every row, under the model of all rows.
-
-    A NULL or empty text has no letters, a log score of 0 and a NULL mean.  Repeated rows
-    are scored once each; a NULL id stays NULL; other columns are left out.
+#: Letters of text in a block, about; the hash range has as many shares as there are blocks.
+BLOCK = 1 << 23
+#: Scripts written without spaces, in which each letter counts as a word.
+UNSPACED = re.compile(r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+
+
+def packed(values: np.ndarray) -> bytes:
+    """64-bit values byte by byte, all lowest bytes first, which compresses well if they are small."""
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
+
+
+class Block:
+    """The words of some texts and the keys of the n-grams that end at each of them."""
+
+    def __init__(self, texts: list[str | None], hashes: WordHashes):
+        found = [hashes.of(text if text.isascii() else UNSPACED.sub(r" \g<0> ", text)) for text in (t or "" for t in texts)]
+        self.sizes = np.array([len(x) for x in found], np.int64)
+        words = np.concatenate([*found, np.zeros(0, np.uint64)])
+        place = np.arange(len(words)) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)
+        #: for one, two and three words, where such a run ends
+        self.ends = [np.flatnonzero(place >= k) for k in range(3)]
+        runs = [spread(words)]
+        for k in (1, 2):
+            runs.append(np.concatenate([np.zeros(1, np.uint64), spread(runs[-1][:-1] * MIX[0] + words[1:])])[: len(words)])
+        # 56 bits tell them apart as well, and are less to send
+        self.keys = np.concatenate([run[ends] for run, ends in zip(runs, self.ends)]) >> np.uint64(8)
+
+    def log_scores(self, totals: np.ndarray, all_words: int) -> np.ndarray:
+        """The summed logarithms of each text's word scores; ``totals`` has the count of each key."""
+        seen = np.zeros((3, int(self.sizes.sum())))
+        for row, ends, n in zip(seen, self.ends, np.split(totals, np.cumsum([len(x) for x in self.ends[:2]]))):
+            row[ends] = n
+        score = np.log(seen[0] / max(all_words, 1))
+        for k in (1, 2):
+            ends = self.ends[k]
+            own = np.log(np.maximum(seen[k][ends], 1) / seen[k - 1][ends - 1])
+            score[ends] = np.where(seen[k][ends] >= LEAST, own, score[ends] + np.log(DISCOUNT))
+        return np.bincount(np.repeat(np.arange(len(self.sizes)), self.sizes), score, len(self.sizes))
+
+
+def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block: int = BLOCK) -> DataFrame:
+    """``doc_id, n_words, log_score, mean_log_score`` of every row, under the model of all rows.
+
+    Words stand between white space; A-Z counts as lower case.  A NULL or empty text has no
+    words, a log score of 0 and a NULL mean.  Repeated rows are scored once each; a NULL id
+    stays NULL; other columns are left out.
     """
-    scores = stored(backoff_scores(stored(count_ngrams(docs, text_col), "ngrams")), "ngram-scores")
-    rows = docs.select(F.monotonically_increasing_id().alias("row_id"), F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
-
-    def exploded(batches):
-        for batch in batches:
-            for at in range(0, batch.num_rows, 128):
-                part = batch.slice(at, 128)
-                found = [np.unique(ngrams(text or "")[1], return_counts=True) for text in part["text"].to_pylist()]
-                # a text without letters keeps one row, which matches no n-gram
-                found = [(keys, n) if len(keys) else (np.zeros(1, np.uint64), np.zeros(1, np.int64)) for keys, n in found]
-                doc = pa.array(np.repeat(np.arange(len(found)), [len(keys) for keys, _ in found]))
-                columns = {"row_id": part["row_id"].take(doc), "doc_id": part["doc_id"].take(doc)}
-                yield pa.RecordBatch.from_pydict(columns | {"key": np.concatenate([k for k, _ in found]).view(np.int64), "n": np.concatenate([n for _, n in found])})
-
-    grams = rows.mapInArrow(exploded, "row_id bigint, doc_id bigint, key bigint, n bigint")
-    summed = grams.join(bounded_broadcast(scores, most_broadcast), "key", "left").groupBy("row_id", "doc_id")
-    total = summed.agg(F.sum("n").alias("n_chars"), F.coalesce(F.sum(F.col("n") * F.col("log_score")), F.lit(0.0)).alias("log_score"))
-    return total.select("doc_id", "n_chars", "log_score", F.when(F.col("n_chars") > 0, F.col("log_score") / F.col("n_chars")).alias("mean_log_score"))
+    blocks = (docs.agg(F.sum(F.length(text_col))).first()[0] or 0) // block + 1
+    texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
+    texts = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
+    hashes = WordHashes()
+
+    def asked(rows: pa.Table) -> pa.Table:
+        part = Block(rows["text"].to_pylist(), hashes)
+        keys, n = np.unique(part.keys, return_counts=True)
+        # key 0 stands for all words
+        keys, n = np.append(np.uint64(0), keys), np.append(part.sizes.sum(), n)
+        share = ((keys >> np.uint64(24)) * np.uint64(blocks)) >> np.uint64(32)
+        cuts = np.flatnonzero(np.diff(share)) + 1
+        sent = [(packed(np.diff(k, prepend=np.uint64(0))), packed(x)) for k, x in zip(np.split(keys, cuts), np.split(n, cuts))]
+        at = pa.array(np.full(len(sent), rows["block"][0].as_py()), pa.int64())
+        return pa.table({"block": at, "share": pa.array(share[np.append(0, cuts)].astype(np.int64)), "keys": pa.array([k for k, _ in sent], pa.binary()), "n": pa.array([x for _, x in sent], pa.binary())})
+
+    def answered(rows: pa.Table) -> pa.Table:
+        keys = [np.cumsum(unpacked(k), dtype=np.uint64) for k in rows["keys"].to_pylist()]
+        n = np.concatenate([unpacked(x) for x in rows["n"].to_pylist()])
+        _, same = np.unique(np.concatenate(keys), return_inverse=True)
+        totals = np.bincount(same, n)[same].astype(np.uint64)
+        sent = [packed(x) for x in np.split(totals, np.cumsum([len(k) for k in keys])[:-1])]
+        return pa.table({"block": rows["block"], "share": rows["share"], "n": pa.array(sent, pa.binary())})
+
+    def scored(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        part = Block(rows["text"].to_pylist(), hashes)
+        totals = np.concatenate([unpacked(x) for x in answers.sort_by("share")["n"].to_pylist()])
+        _, same = np.unique(part.keys, return_inverse=True)
+        return pa.table({"doc_id": rows["doc_id"], "n_words": part.sizes, "log_score": part.log_scores(totals[1:][same], int(totals[0]))})
+
+    answers = texts.groupBy("block").applyInArrow(asked, "block bigint, share bigint, keys binary, n binary").groupBy("share").applyInArrow(answered, "block bigint, share bigint, n binary")
+    found = texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(scored, "doc_id bigint, n_words bigint, log_score double")
+    return found.withColumn("mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))

@@ -182,23 +182,32 @@ def test_summaries_of_chats_say_what_was_said(spark):
     assert chat_format.summarize(chat_format.format_conversations(table.limit(0), tokenizer), tokenizer).count() == 0
 
 
-def test_language_model_scores_match_plain_backoff(spark):
-    said = {0: made_up(1, 40), 1: made_up(2, 60), 2: "xq!", 3: None}
-    seen, context = Counter(), Counter()
-    padded = {doc: "\x01" * 4 + (text or "") for doc, text in said.items()}
-    for text in padded.values():
-        for i, k in itertools.product(range(4, len(text)), range(1, 6)):
-            seen[text[i - k + 1 : i + 1]] += 1
-            context[k, text[i - k + 1 : i]] += 1
-
-    def score(gram: str) -> float:
-        own = math.log(seen[gram] / context[len(gram), gram[:-1]])
-        return own if len(gram) == 1 or seen[gram] >= 2 else math.log(0.4) + score(gram[1:])
-
-    for r in lm_scores.score_documents(spark.createDataFrame(list(said.items()), "doc_id long, text string")).collect():
-        text = padded[r["doc_id"]]
-        assert r["n_chars"] == len(text) - 4
-        assert r["log_score"] == pytest.approx(sum(score(text[i - 4 : i + 1]) for i in range(4, len(text))))
+@pytest.mark.parametrize("block", [100, 1 << 23])
+def test_language_model_scores_match_plain_backoff(spark, block):
+    said = {0: made_up(1, 40), 1: made_up(2, 60), 2: "xq!", 3: None, 4: " ", 5: made_up(1, 30).upper(), 6: "漢字 漢字"}
+    words = {doc: (text or "").lower().replace("漢字", "漢 字").split() for doc, text in said.items()}
+    seen = Counter(tuple(x[i : i + k]) for x in words.values() for k in (1, 2, 3) for i in range(len(x) - k + 1))
+    total = sum(map(len, words.values()))
+
+    def score(gram: tuple) -> float:
+        if len(gram) == 1:
+            return math.log(seen[gram] / total)
+        return math.log(seen[gram] / seen[gram[:-1]]) if seen[gram] >= 2 else math.log(0.4) + score(gram[1:])
+
+    found = lm_scores.score_documents(spark.createDataFrame(list(said.items()), "doc_id long, text string"), block=block).collect()
+    assert sorted(r["doc_id"] for r in found) == list(said)
+    for r in found:
+        text = words[r["doc_id"]]
+        assert r["n_words"] == len(text) and (r["mean_log_score"] is None) == (not text)
+        assert r["log_score"] == pytest.approx(sum(score(tuple(text[max(i - 2, 0) : i + 1])) for i in range(len(text))))
+
+
+def test_shuffled_words_are_less_fluent(spark):
+    text = made_up(1, 300).split()
+    shuffled = random.Random(1).sample(text, len(text))
+    docs = spark.createDataFrame([(0, " ".join(text)), (1, " ".join(text)), (2, " ".join(shuffled))], "doc_id long, text string")
+    found = {r["doc_id"]: r["mean_log_score"] for r in lm_scores.score_documents(docs).collect()}
+    assert found[2] < found[0] - 0.5
 
 
 def test_classifier_tells_held_out_junk_from_prose(spark):
