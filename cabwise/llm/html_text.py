@@ -63,10 +63,11 @@ class PageReader(HTMLParser):
 
     def handle_starttag(self, tag, attrs):
         self._tags += 1
-        if tag == "br":
+        if tag == "br" and self._skip is None:
             self._text.append(" ")
         if tag in BLOCKS:
-            self._break()
+            if self._skip is None:
+                self._break()
             if tag in ENDS and self._open and self.names[self._open[-1]] in ENDS[tag]:
                 self.handle_endtag(self.names[self._open[-1]])
         if tag in VOID:
@@ -93,14 +94,14 @@ class PageReader(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
-        if tag in BLOCKS:
+        depth = next((d for d in range(len(self._open), 0, -1) if self.names[self._open[d - 1]] == tag), None)
+        # blocks inside a skipped element do not cut the paragraph around it
+        if tag in BLOCKS and (self._skip is None or depth is not None and depth <= self._skip):
             self._break()
-        for depth in range(len(self._open), 0, -1):
-            if self.names[self._open[depth - 1]] == tag:
-                del self._open[depth - 1 :]
-                if self._skip is not None and depth <= self._skip:
-                    self._text, self._skip = [], None
-                return
+        if depth is not None:
+            del self._open[depth - 1 :]
+            if self._skip is not None and depth <= self._skip:
+                self._skip = None
 
     def handle_data(self, data):
         if self._skip is None:

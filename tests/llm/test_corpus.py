@@ -142,6 +142,11 @@ def test_pages_give_their_article_only():
     assert html_text.main_text(None) == html_text.main_text("<nav>x</nav>") == ""
 
 
+def test_skipped_elements_leave_the_paragraph_around_them():
+    page = "<p>Intro <script>x()</script> rest <span hidden>no<div>no</div></span>of <button>Buy</button>it.</p><p>Next <svg><text>no</text></svg>one.</p>"
+    assert html_text.main_text(page) == "Intro rest of it.\nNext one."
+
+
 @pytest.mark.parametrize("percent", [80, 90])
 def test_linked_sets_share_a_block(percent):
     pick = np.random.default_rng(7)
