@@ -24,6 +24,8 @@ BLOCKS = frozenset(
 #: Elements that never hold main text.
 SKIPPED = frozenset("aside button canvas datalist dialog footer form head iframe menu nav noscript object option script select style svg template textarea".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements that may stand in a head; any other one, or text, begins the body.
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
 #: Words in a class, id or role that mark page furniture.
 FURNITURE = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus "
@@ -61,7 +63,13 @@ class PageReader(HTMLParser):
             self._tags = self._linked = 0
         self._text = []
 
+    def _end_head(self, tag: str | None = None) -> None:
+        """Close a head that was left open, before ``tag`` or before text."""
+        if self._open and (self.names[self._open[-1]] == "head" and tag not in IN_HEAD or tag == "body" and any(self.names[k] == "head" for k in self._open)):
+            self.handle_endtag("head")
+
     def handle_starttag(self, tag, attrs):
+        self._end_head(tag)
         self._tags += 1
         if tag == "br" and self._skip is None:
             self._text.append(" ")
@@ -104,6 +112,8 @@ class PageReader(HTMLParser):
                 self._skip = None
 
     def handle_data(self, data):
+        if self._skip is not None and data.strip():
+            self._end_head()
         if self._skip is None:
             self._text.append(data)
             if any(self.names[k] == "a" for k in self._open[-3:]):

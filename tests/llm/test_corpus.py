@@ -147,6 +147,11 @@ def test_skipped_elements_leave_the_paragraph_around_them():
     assert html_text.main_text(page) == "Intro rest of it.\nNext one."
 
 
+@pytest.mark.parametrize("start", ["<body><p>", "<p>", "", "<noscript><link href=x><body>"])
+def test_a_head_may_be_left_open(start):
+    assert html_text.main_text(f"<html><head><meta charset=utf-8><title>Site</title>\n<script>x()</script>{start}Text of the page.</html>") == "Text of the page."
+
+
 @pytest.mark.parametrize("percent", [80, 90])
 def test_linked_sets_share_a_block(percent):
     pick = np.random.default_rng(7)
