@@ -10,6 +10,7 @@ region.  Within it short lines belong to the text as well, so nothing of it is l
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -22,16 +23,18 @@ BLOCKS = frozenset(
     "header hr html legend li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 #: Elements that never hold main text.
-SKIPPED = frozenset("aside button canvas datalist dialog footer form head iframe menu nav noscript object option script select style svg template textarea".split())
+SKIPPED = frozenset("aside button canvas datalist dialog footer head iframe menu nav noscript object option script select style svg template textarea".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that may stand in a head; any other one, or text, begins the body.
 IN_HEAD = frozenset("base link meta noscript script style template title".split())
-#: Words in a class, id or role that mark page furniture.
+#: Words in a class, id or role that mark page furniture, or a wrapper that has some.
 FURNITURE = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus "
     "footer masthead menu modal nav navbar navigation newsletter notice notices popup promo promoted promotion related replies search share sharing "
     "sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: A marked block is no furniture if it holds so many times the running text of the rest.
+WRAPPER = 10
 #: Elements whose text belongs together, whatever its shape.
 WHOLE = ("article", "main")
 #: End tags that authors may leave out: a new element of the key ends an open one of these.
@@ -46,12 +49,13 @@ def gaussian_smoothed(values: np.ndarray, sigma: float = 1.0) -> np.ndarray:
 
 
 class PageReader(HTMLParser):
-    """Collects the lines of a page outside its furniture."""
+    """Collects the lines of a page outside its furniture, and which blocks may be furniture."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, int, tuple[int, ...]]] = []
         self.names: list[str] = []
+        self.doubtful: set[int] = set()
         self._open: list[int] = []
         self._skip: int | None = None
         self._text: list[str] = []
@@ -82,17 +86,24 @@ class PageReader(HTMLParser):
             return
         self._open.append(len(self.names))
         self.names.append(tag)
-        if self._skip is None and self._is_furniture(tag, attrs):
-            self._skip = len(self._open)
+        if self._skip is None:
+            if self._is_hidden(tag, attrs) or tag not in BLOCKS and self._is_marked(tag, attrs):
+                self._skip = len(self._open)
+            elif self._is_marked(tag, attrs):
+                self.doubtful.add(self._open[-1])
 
-    def _is_furniture(self, tag, attrs) -> bool:
+    def _is_hidden(self, tag, attrs) -> bool:
         if tag in SKIPPED or tag == "header" and not any(self.names[k] in WHOLE for k in self._open):
             return True
         if tag in ("html", "body"):
             return False
         said = dict(attrs)
-        if "hidden" in said or said.get("aria-hidden") == "true":
-            return True
+        return "hidden" in said or said.get("aria-hidden") == "true"
+
+    def _is_marked(self, tag, attrs) -> bool:
+        if tag in ("html", "body", "form"):
+            return tag == "form"
+        said = dict(attrs)
         marks = " ".join(said.get(k) or "" for k in ("class", "id", "role"))
         return bool(marks) and not FURNITURE.isdisjoint(re.findall("[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", marks).lower()))
 
@@ -119,14 +130,50 @@ class PageReader(HTMLParser):
             if any(self.names[k] == "a" for k in self._open[-3:]):
                 self._linked += len(data)
 
+    def _dense(self) -> tuple[np.ndarray, np.ndarray]:
+        """The letters of each line, and the lines that are running text."""
+        letters = np.array([len(text) for text, *_ in self.lines], float)
+        ratios = gaussian_smoothed(letters / np.array([max(tags, 1) for _, tags, *_ in self.lines]))
+        return letters, np.flatnonzero(ratios >= min(ratios.std(), ratios.max()))
+
+    def _drop_furniture(self) -> None:
+        """Drop the lines in doubtful blocks, but for blocks that wrap the content.
+
+        Those hold nearly all running text, or an article longer than all text outside.
+        """
+        letters, dense = self._dense()
+        own = np.maximum(letters - [linked for _, _, linked, _ in self.lines], 0)
+        running = np.zeros(len(own))
+        running[dense] = own[dense]
+        doubtful = set(self.doubtful)
+        while True:
+            around = [next((x for x in inside if x in doubtful), None) for *_, inside in self.lines]
+            outside = sum(n for n, x in zip(own, around) if x is None)
+            held, whole = Counter(), Counter()
+            for n, x, (*_, inside) in zip(running, around, self.lines):
+                if x is not None:
+                    held[x] += n
+                    whole.update({(x, k): n for k in inside if k >= x and self.names[k] in WHOLE})
+            wrappers = {x for x, n in held.items() if n > WRAPPER * outside} | {x for (x, _), n in whole.items() if n > outside}
+            if not wrappers:
+                break
+            doubtful.remove(max(wrappers, key=lambda x: (held[x], -x)))
+        kept, passed = [], 0
+        for x, (text, tags, linked, inside) in zip(around, self.lines):
+            passed += tags
+            if x is None:
+                kept.append((text, passed, linked, inside))
+                passed = 0
+        self.lines = kept
+
     def main_text(self) -> str:
         """The lines of the content region, one below the other."""
         self._break()
+        if self.lines and self.doubtful:
+            self._drop_furniture()
         if not self.lines:
             return ""
-        letters = np.array([len(text) for text, *_ in self.lines], float)
-        ratios = gaussian_smoothed(letters / np.array([max(tags, 1) for _, tags, *_ in self.lines]))
-        dense = np.flatnonzero(ratios >= min(ratios.std(), ratios.max()))
+        letters, dense = self._dense()
         within: dict[int, float] = {}
         for k in dense:
             for element in self.lines[k][3]:

@@ -152,6 +152,16 @@ def test_a_head_may_be_left_open(start):
     assert html_text.main_text(f"<html><head><meta charset=utf-8><title>Site</title>\n<script>x()</script>{start}Text of the page.</html>") == "Text of the page."
 
 
+@pytest.mark.parametrize("wrapper", ["div class='content has-sidebar'", "form action=x", "div id=page class=comments-open"])
+@pytest.mark.parametrize("inner", ["article", "div"])
+def test_marked_wrappers_keep_their_article(wrapper, inner):
+    said = "A long sentence of the article, which goes on and on. " * 4
+    rest = "<div class=sidebar><a href=x>Other</a></div><div class=comments><p>A remark of some reader.</div>"
+    page = f"<body><p>Site</p><{wrapper}><{inner}><p>{said}</p><p>{said}</p></{inner}>{rest}</{wrapper.split()[0]}>"
+    found = html_text.main_text(page)
+    assert found.count(said.strip()) == 2 and "Other" not in found and "remark" not in found
+
+
 @pytest.mark.parametrize("percent", [80, 90])
 def test_linked_sets_share_a_block(percent):
     pick = np.random.default_rng(7)
