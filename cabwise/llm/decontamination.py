@@ -4,7 +4,8 @@ Q-gram lemma: a passage of ``m`` letters that was changed by ``e`` edits still s
 ``m - q + 1 - q * e`` of its q-grams with the original, and they lie on neighbouring
 diagonals (place in the document minus place in the passage).  Shared q-grams are
 counted in overlapping bands of diagonals; bands that reach the bound are verified by an
-alignment that stays inside the band.
+alignment that stays inside the band.  Short passages have shorter q-grams, so that the
+bound is never below one.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Letters of a q-gram, at most.
 Q = 8
 #: Letters looked at together; longer texts are cut into overlapping windows.
 WINDOW = 1 << 21
@@ -30,14 +32,17 @@ def letters(text: str) -> np.ndarray:
     return np.where(codes <= 32, np.uint32(32), codes)
 
 
-def qgrams(codes: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the eight letters from each place on."""
-    h = codes.astype(np.uint64)
-    for step, mix in zip((1, 2, 4), _MIX):
-        if len(h) <= step:
-            return h[:0]
-        h = h[:-step] * mix + h[step:]
+def qgrams(codes: np.ndarray, q: int = Q) -> np.ndarray:
+    """A 64-bit hash of the ``q`` letters, up to eight, from each place on."""
+    h, size = codes.astype(np.uint64), 1
+    if len(h) < q:
+        return h[:0]
+    for mix in _MIX:
+        # the last step may overlap, or repeat what is complete already
+        step = min(size, q - size)
+        h = h[: len(h) - step] * mix + h[step:]
         h ^= h >> np.uint64(31)
+        size += step
     return h
 
 
@@ -68,13 +73,29 @@ class PassageFinder:
     """Looks for a fixed set of passages in texts."""
 
     def __init__(self, items: list[tuple[int, str]], edit_rate: float):
-        kept = [(i, x) for i, text in items if len(x := letters((text or "").strip())) >= Q]
-        self.ids, self.items = [i for i, _ in kept], [x for _, x in kept]
+        by_size: dict[int, list] = {}
+        for i, text in items:
+            if len(x := letters((text or "").strip())):
+                # the longest q-gram of which one is left after all permitted edits
+                by_size.setdefault(min(Q, max(len(x) // (int(len(x) * edit_rate) + 1), 1)), []).append((i, x))
+        self.finders = [_GramFinder(kept, edit_rate, q) for q, kept in by_size.items()]
+
+    def find(self, texts: list[str]) -> list[list[tuple[int, int, int, int]]]:
+        """For each text the (item, start, end, edits) of its passages, one for each item and place."""
+        found = [finder.find(texts) for finder in self.finders]
+        return [sorted((hit for hits in same for hit in hits), key=lambda hit: (hit[1], hit[0])) for same in zip(*found)] if found else [[] for _ in texts]
+
+
+class _GramFinder:
+    """Looks for passages that have q-grams of one size."""
+
+    def __init__(self, kept: list[tuple[int, np.ndarray]], edit_rate: float, q: int):
+        self.q, self.ids, self.items = q, [i for i, _ in kept], [x for _, x in kept]
         self.edits = np.array([int(len(x) * edit_rate) for x in self.items], np.int64)
         lengths = np.array([len(x) for x in self.items], np.int64)
-        self.needed = np.maximum(lengths - Q + 1 - Q * self.edits, 1)
+        self.needed = np.maximum(lengths - q + 1 - q * self.edits, 1)
         self.longest = int((lengths + self.edits).max(initial=0))
-        grams = [qgrams(x) for x in self.items]
+        grams = [qgrams(x, q) for x in self.items]
         owner = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
         place = np.concatenate([np.arange(len(g)) for g in grams] or [np.zeros(0, np.int64)])
         hashes = np.concatenate(grams or [np.zeros(0, np.uint64)])
@@ -104,11 +125,11 @@ class PassageFinder:
                 same = next((x for x in (near, (item, near[1] - 1), (item, near[1] + 1)) if x in found[k] and abs(found[k][x][2] - end) <= 2 * self.edits[item] + 1), near)
                 if same not in found[k] or edits < found[k][same][3]:
                     found[k][same] = hit
-        return [sorted(x.values(), key=lambda hit: (hit[1], hit[0])) for x in found]
+        return [list(x.values()) for x in found]
 
     def _window(self, codes: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """(index of the item, end, edits) of each band in which a passage is found."""
-        grams = qgrams(codes)
+        grams = qgrams(codes, self.q)
         at = np.flatnonzero(self.seen[grams >> np.uint64(42)])
         if not len(at) or not len(self.hashes):
             return
@@ -157,8 +178,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_rate: float = 0.1, id
     """One row for each benchmark passage in a document: ``doc_id, item_id, start, end, edits``.
 
     A passage may differ by ``edit_rate`` of its letters; case and kind of white space do
-    not count.  Passages under eight letters, empty and NULL ones match nothing; NULL texts
-    hold nothing; repeated rows are searched once each; other columns are left out.
+    not count.  Passages too short for an edit are found if they stand there exactly; empty
+    and NULL ones match nothing; NULL texts hold nothing; repeated rows are searched once each; other columns are left out.
     """
     rows, out = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text")), None
     for block in _blocks(benchmark, "item_id", "text"):

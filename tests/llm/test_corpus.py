@@ -125,6 +125,19 @@ def test_leaks_are_found_with_few_edits_only(spark):
     assert {r["doc_id"] for r in decontamination.drop_leaks(docs, bench).collect()} == {2, 3, 4, 5}
 
 
+@pytest.mark.parametrize("size", [3, 7, 8, 10, 15, 19, 20, 23, 30, 31, 40])
+def test_short_passages_are_found_with_all_their_edits(size):
+    pick = random.Random(size)
+    item = "".join(pick.choice("abcdefghijklmnopqrst") for _ in range(size))
+    edits = size // 10
+    edited = list(item)
+    for k in range(edits):
+        edited[(k + 1) * size // (edits + 1)] = "z"
+    finder = decontamination.PassageFinder([(5, item)], 0.1)
+    exact, near, none = finder.find([f"uvw {item} uvw", "uvw " + "".join(edited) + " uvw", "uvw " * 20])
+    assert exact == [(5, 4, 4 + size, 0)] and [(hit[0], hit[3]) for hit in near] == [(5, edits)] and none == []
+
+
 def test_licence_phrases_and_notices(spark):
     said = ["Released under the MIT License. The mit-license!", "Licensed under CC BY-NC 4.0.", "general public\nLICENSE", "mit licenses", None, "İmit license"]
     docs = spark.createDataFrame(list(enumerate(said)), "doc_id long, text string")
