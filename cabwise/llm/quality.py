@@ -1,7 +1,8 @@
 """Quality classifier by co-training: one view reads the text, the other the metadata.
 
-Both views start from the labelled documents.  In each round a view labels the pool of
-unlabelled documents, and those it is sure of join the training rows of the other view.
+Both views start from the labelled documents.  In each round a view labels all unlabelled
+documents, and of those it is sure of, some from every source and language join the
+training rows of the other view.
 Labelled rows held back from training calibrate the two views and weigh them against each
 other; the joint model then scores every document.
 """
@@ -17,9 +18,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabwise.llm.storage import stored
+from cabwise.llm.storage import bounded_broadcast, stored
 
-#: Labelled and unlabelled documents that the models are fitted on, at most.  Statistics and
+#: Labelled and pseudo-labelled documents that a view is fitted on, about.  Pseudo-labels and
 #: scores cover all documents; more rows than these no longer change the few weights.
 MOST_LABELLED, MOST_POOL = 20_000, 20_000
 #: A pseudo-label is passed on if its view is at least this sure.
@@ -73,6 +74,14 @@ def _some(df: DataFrame, most: int) -> DataFrame:
     return df.orderBy(F.xxhash64("id"), "id").limit(most)
 
 
+def _from_all_kinds(sure: DataFrame, most: int) -> DataFrame:
+    """``id, label`` of about ``most`` rows, in equal shares from each ``lang`` and ``source`` as far as they go."""
+    kinds = stored(sure.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n")), "kinds")
+    share = most / max(kinds.count(), 1)
+    at = F.pmod(F.xxhash64("id", F.lit("pool")), F.lit(1 << 30)) / (1 << 30)
+    return sure.join(kinds, ["lang", "source"]).where(at * F.col("n") < share).groupBy("id").agg(F.min("label").alias("label"))
+
+
 def fit(docs: DataFrame, labels: DataFrame, label_col: str = "quality", id_col: str = "doc_id", text_col: str = "text", rounds: int = 2) -> QualityModel:
     """Fit the two views on ``labels`` (0 or 1 in ``label_col``) and pseudo-labels.
 
@@ -80,11 +89,12 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str = "quality", id_col:
     counts.  With labels of one kind only there is nothing to learn, and all is kept.
     """
     known = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("id")).agg(F.min(label_col).cast("double").alias("label"))
+    known = stored(known, "known")
     ids = docs.select(F.col(id_col).alias("id")).where("id IS NOT NULL").distinct()
-    chosen = _some(known.join(ids, "id", "left_semi"), MOST_LABELLED).unionByName(_some(ids.join(known, "id", "left_anti"), MOST_POOL).withColumn("label", F.lit(None).cast("double")))
-    rows = with_views(docs, id_col, text_col).drop("doc").join(F.broadcast(stored(chosen, "chosen")), "id")
-    rows = stored(rows, "quality-rows")
-    if rows.where("label IS NOT NULL").select("label").distinct().count() < 2:
+    chosen = _some(known.join(ids, "id", "left_semi"), MOST_LABELLED)
+    views_of_all = with_views(docs, id_col, text_col).drop("doc").where("id IS NOT NULL")
+    rows = stored(views_of_all.join(F.broadcast(stored(chosen, "chosen")), "id"), "quality-rows")
+    if rows.select("label").distinct().count() < 2:
         return QualityModel(None, [], None)
     features = Pipeline(stages=[
         HashingTF(inputCol="words", outputCol="counts", numFeatures=1 << 10, binary=True),
@@ -93,17 +103,24 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str = "quality", id_col:
     ]).fit(rows)
     rows = stored(features.transform(rows).select("id", "label", "content", "meta"), "quality-features")
     held = F.pmod(F.xxhash64("id", F.lit("held")), F.lit(4)) == 0
-    base, pool = rows.where(F.col("label").isNotNull() & ~held), rows.where("label IS NULL").drop("label")
+    base, pool = rows.where(~held), views_of_all.join(bounded_broadcast(known.select("id"), 2_000_000), "id", "left_anti")
     extra: list[DataFrame | None] = [None, None]
     for k in range(rounds + 1):
         views = [_view(name).fit(base if more is None else base.unionByName(more)) for name, more in zip(("content", "meta"), extra)]
         if k < rounds:
-            sure = []
+            judged = features.transform(pool)
             for view in views:
-                p = vector_to_array(F.col(view.getProbabilityCol()))[1]
-                sure.append(view.transform(pool).withColumn("label", F.when(p >= SURE, 1.0).when(p <= 1 - SURE, 0.0)).where("label IS NOT NULL").select(*base.columns))
-            extra = [stored(x, "pseudo-labels") for x in reversed(sure)]
-    judged = rows.where(F.col("label").isNotNull() & held)
+                judged = view.transform(judged)
+            said = [vector_to_array(F.col(view.getProbabilityCol()))[1] for view in views]
+            said = [F.when(p >= SURE, 1.0).when(p <= 1 - SURE, 0.0).alias(f"label{i}") for i, p in enumerate(said)]
+            kind = [F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source")]
+            judged = stored(judged.select("id", *kind, *said), "pseudo-labels")
+            extra = []
+            for i in (1, 0):  # each view learns from the other
+                sure = _from_all_kinds(judged.where(f"label{i} IS NOT NULL").withColumnRenamed(f"label{i}", "label"), MOST_POOL)
+                more = views_of_all.join(F.broadcast(stored(sure, "sure")), "id")
+                extra.append(stored(features.transform(more).select(*base.columns), "pseudo-labelled"))
+    judged = rows.where(held)
     for view in views:
         judged = view.transform(judged)
     odds = F.array(*[vector_to_array(F.col(f"{v}_raw"))[1] for v in ("content", "meta")])

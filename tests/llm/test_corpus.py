@@ -252,3 +252,21 @@ def test_classifier_tells_held_out_junk_from_prose(spark):
     assert len(found) == 241
     assert sum(found[i] == (i % 3 > 0) for i in range(160, 240)) >= 76
     assert quality.drop_poor(docs, labels.limit(0)).columns == docs.columns
+
+
+def test_pseudo_labels_come_from_every_source(spark):
+    rows = [(i, 1.0, "en", "rare" if i % 500 == 0 else "web") for i in range(5000)]
+    sure = spark.createDataFrame(rows, "id long, label double, lang string, source string")
+    found = {r["id"] for r in quality._from_all_kinds(sure, 200).collect()}
+    assert {i for i in range(5000) if i % 500 == 0} <= found and 60 < len(found) < 160
+
+
+def test_co_training_reads_all_unlabelled_documents(spark, monkeypatch):
+    # made-up documents; only the last few come from the rare source
+    monkeypatch.setattr(quality, "MOST_POOL", 40)
+    rows = [(i, made_up(i, 60) if i % 3 else made_up(i, 60).upper().replace(" ", "!! "), "en", "rare" if i >= 590 else "web") for i in range(600)]
+    seen, pick = [], quality._from_all_kinds
+    monkeypatch.setattr(quality, "_from_all_kinds", lambda sure, most: seen.append({r["source"] for r in sure.collect()}) or pick(sure, most))
+    labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(160)], "doc_id long, quality int")
+    quality.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), labels)
+    assert {"rare", "web"} in seen
