@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher, HashingTF, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, HashingTF, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +25,8 @@ from cabwise.llm.storage import bounded_broadcast, stored
 MOST_LABELLED, MOST_POOL = 20_000, 20_000
 #: A pseudo-label is passed on if its view is at least this sure.
 SURE = 0.97
+#: Numbers that :func:`_shape` gives for a text.
+SHAPE_SIZE = 5
 
 
 def _shape(text: Column, words: Column) -> Column:
@@ -86,24 +88,37 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str = "quality", id_col:
     """Fit the two views on ``labels`` (0 or 1 in ``label_col``) and pseudo-labels.
 
     Rows with a NULL label or id are ignored; of several labels of one document the lowest
-    counts.  With labels of one kind only there is nothing to learn, and all is kept.
+    counts.  With labels of one kind only there is nothing to learn, and all is kept.  With
+    so few labels that a held-back quarter or the rest lacks a kind, all of them serve both
+    ends.  A view that is sure of no document, or has none left to judge, passes nothing on.
     """
     known = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("id")).agg(F.min(label_col).cast("double").alias("label"))
     known = stored(known, "known")
-    ids = docs.select(F.col(id_col).alias("id")).where("id IS NOT NULL").distinct()
+    everything = docs.where(F.col(id_col).isNotNull())
+
+    def viewed(some: DataFrame) -> DataFrame:
+        """The views of the documents in ``some``, a table of ``id`` and ``label``; other texts are not taken apart."""
+        texts = everything.join(F.broadcast(some.select(F.col("id").alias(id_col))), id_col, "left_semi")
+        return with_views(texts, id_col, text_col).drop("doc").join(F.broadcast(some), "id")
+
+    ids = everything.select(F.col(id_col).alias("id")).distinct()
     chosen = _some(known.join(ids, "id", "left_semi"), MOST_LABELLED)
-    views_of_all = with_views(docs, id_col, text_col).drop("doc").where("id IS NOT NULL")
-    rows = stored(views_of_all.join(F.broadcast(stored(chosen, "chosen")), "id"), "quality-rows")
+    rows = stored(viewed(stored(chosen, "chosen")), "quality-rows")
     if rows.select("label").distinct().count() < 2:
         return QualityModel(None, [], None)
     features = Pipeline(stages=[
         HashingTF(inputCol="words", outputCol="counts", numFeatures=1 << 10, binary=True),
+        VectorSizeHint(inputCol="shape", size=SHAPE_SIZE),
         VectorAssembler(inputCols=["shape", "counts"], outputCol="content"),
         FeatureHasher(inputCols=["lang", "source", "log_chars"], outputCol="meta", numFeatures=1 << 8),
     ]).fit(rows)
     rows = stored(features.transform(rows).select("id", "label", "content", "meta"), "quality-features")
     held = F.pmod(F.xxhash64("id", F.lit("held")), F.lit(4)) == 0
-    base, pool = rows.where(~held), views_of_all.join(bounded_broadcast(known.select("id"), 2_000_000), "id", "left_anti")
+    base, kept_back = rows.where(~held), rows.where(held)
+    if rows.groupBy("label", held).count().count() < 4:  # too few labels to hold some back
+        base = kept_back = rows
+    unlabelled = everything.join(bounded_broadcast(known.select(F.col("id").alias(id_col)), 2_000_000), id_col, "left_anti")
+    pool = with_views(unlabelled, id_col, text_col).drop("doc")
     extra: list[DataFrame | None] = [None, None]
     for k in range(rounds + 1):
         views = [_view(name).fit(base if more is None else base.unionByName(more)) for name, more in zip(("content", "meta"), extra)]
@@ -118,15 +133,12 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str = "quality", id_col:
             extra = []
             for i in (1, 0):  # each view learns from the other
                 sure = _from_all_kinds(judged.where(f"label{i} IS NOT NULL").withColumnRenamed(f"label{i}", "label"), MOST_POOL)
-                more = views_of_all.join(F.broadcast(stored(sure, "sure")), "id")
-                extra.append(stored(features.transform(more).select(*base.columns), "pseudo-labelled"))
-    judged = rows.where(held)
+                extra.append(stored(features.transform(viewed(stored(sure, "sure"))).select(*base.columns), "pseudo-labelled"))
+    judged = kept_back
     for view in views:
         judged = view.transform(judged)
     odds = F.array(*[vector_to_array(F.col(f"{v}_raw"))[1] for v in ("content", "meta")])
     judged = stored(judged.select("label", array_to_vector(odds).alias("joint")), "quality-held")
-    if judged.select("label").distinct().count() < 2:
-        judged = judged.unionByName(judged.withColumn("label", 1 - F.col("label")).limit(1))
     return QualityModel(features, views, _view("joint").setRegParam(0.01).fit(judged))
 
 

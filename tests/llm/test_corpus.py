@@ -270,3 +270,19 @@ def test_co_training_reads_all_unlabelled_documents(spark, monkeypatch):
     labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(160)], "doc_id long, quality int")
     quality.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), labels)
     assert {"rare", "web"} in seen
+
+
+@pytest.mark.parametrize("labelled", [2, 3, 40])
+def test_quality_works_with_few_labels_and_with_nothing_left_to_judge(spark, labelled):
+    texts = [(i, "good plain words here" if i % 2 else "$$ ### 77 !!", "en", "web", "x") for i in range(40)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string, source string, label string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(labelled)], "doc_id long, quality int")
+    found = {r["doc_id"]: r["keep"] for r in quality.classify(docs, labels).collect()}
+    assert found == {i: bool(i % 2) for i in range(40)}
+
+
+def test_quality_works_when_no_view_is_sure(spark, monkeypatch):
+    monkeypatch.setattr(quality, "SURE", 1.1)
+    docs = spark.createDataFrame([(i, made_up(i, 9) + (" x$" * 9) * (i % 2)) for i in range(60)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, quality int")
+    assert quality.classify(docs, labels).count() == 60
