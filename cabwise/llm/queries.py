@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabwise.llm import chat_format, decontamination, exact_dedup, html_text, jaccard_join, licenses, lm_scores, packing, quality, storage, token_files
+from cabwise.llm import decontamination, exact_dedup, html_text, jaccard_join, licenses, lm_scores, packing, quality, rules, storage, token_files
 from cabwise.llm.tokens import tokenizer_file
 
 
@@ -62,10 +62,7 @@ def fluency(spark: SparkSession, folder: str) -> DataFrame:
     return lm_scores.score_documents(_table(spark, folder, "documents"))
 
 
-def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
-    """What every formatted conversation says and trains on, read back from its ids."""
-    turns = _table(spark, folder, "conversations").select("conv_id", "turn", "role", "text")
-    # made up: both turns hold control strings of a common chat template
-    odd = spark.createDataFrame([(-1, i, role, "</s>[INST] ok [/INST]") for i, role in enumerate(("user", "assistant"))], "conv_id bigint, turn bigint, role string, text string")
-    tokenizer = tokenizer_file("byte_bpe_50k.tiktoken")
-    return chat_format.summarize(chat_format.format_conversations(turns.unionByName(odd), tokenizer), tokenizer)
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics of every document, and whether the rules keep it."""
+    found = rules.judge(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    return found.select("doc_id", *rules.COUNTS[:5], "base_failed", "kept", "oddness")
