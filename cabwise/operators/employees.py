@@ -8,7 +8,7 @@ selects just what it needs and Catalyst prunes the rest.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabwise.functions.geo import haversine_km, haversine_km_r3
@@ -33,6 +33,12 @@ from cabwise.sources.schemas import CURRENT_STAFF_COLUMNS
 LOGIN_FOR_LOGOUT = {"03:30": "18:30", "04:30": "19:30", "NON_TRANSPORT": "NON_TRANSPORT"}
 LOGOUT_FOR_LOGIN = {v: k for k, v in LOGIN_FOR_LOGOUT.items()}
 
+# Columns of a dated version after its validity.
+HISTORY_ORDER = [
+    "gender", "hub", "uses_company_transport", "transport_shift", "extension_category", "shift_logout",
+    "predicted_extension_minutes", "home_lat", "home_lon", "status", "tenure_days",
+]
+
 FULL_HOME_DROP = "FULL_HOME_DROP"
 CONDITIONAL_APPROVAL = "CONDITIONAL_APPROVAL"
 HUB_DROP_ONLY = "HUB_DROP_ONLY"
@@ -80,6 +86,29 @@ def current_staff(staff: DataFrame, hubs: DataFrame) -> DataFrame:
     return normalize_staff_codes(latest_staff_versions(staff.select(*CURRENT_STAFF_COLUMNS)), hubs)
 
 
+def staff_history(staff: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Every version of every employee with the time it holds: from ``valid_from`` until before ``valid_to``.
+
+    Copies of a version count once; the latest has no ``valid_to``.  Values are the version's
+    own, normalised as in :func:`current_staff`.
+    """
+    rest = [c for c in CURRENT_STAFF_COLUMNS if c not in ("employee_id", "updated_at")]
+    versions = staff.groupBy("employee_id", "updated_at").agg(F.max(F.struct(*rest)).alias("_v")).select("employee_id", "updated_at", "_v.*")
+    following = F.lead("updated_at").over(Window.partitionBy("employee_id").orderBy("updated_at"))
+    dated = normalize_staff_codes(versions, hubs).withColumn("valid_to", following)
+    return dated.select("employee_id", F.col("updated_at").alias("valid_from"), "valid_to", F.col("valid_to").isNull().alias("is_current"), *[c for c in HISTORY_ORDER if c in rest])
+
+
+def as_of(rows: DataFrame, history: DataFrame, at: str, columns: list[str]) -> DataFrame:
+    """``rows`` with the ``columns`` that each employee's version valid at the time ``at`` had.
+
+    Rows from before the first version, or of unknown employees, get NULLs.
+    """
+    then = history.select(F.col("employee_id").alias("_id"), F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to"), *columns)
+    when = F.col(at).cast("timestamp_ntz")
+    return rows.join(then, (F.col("employee_id") == F.col("_id")) & (F.col("_from") <= when) & (F.col("_to").isNull() | (when < F.col("_to"))), "left").drop("_id", "_from", "_to")
+
+
 def transport_users(cur: DataFrame, strict: bool = True) -> DataFrame:
     """Employees riding company transport; ``strict`` also needs a night wave."""
     cond = F.col("uses_company_transport") == F.lit(True)

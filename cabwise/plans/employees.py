@@ -32,6 +32,13 @@ def current_staff(spark: SparkSession, root: str, out_dir: str | None = None) ->
     return table.read(CURRENT_STAFF_SCHEMA)
 
 
+def staff_history(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Every version of every employee with the time it was valid, written as a table."""
+    path = out_dir or output_dir(spark, root, "staff_history")
+    write_table(emp.staff_history(tables.staff(spark, root), inputs.hubs(spark, root)), path)
+    return spark.read.parquet(path)
+
+
 def transport_users(spark: SparkSession, root: str, strict: bool = True) -> DataFrame:
     return inputs.users(spark, root, strict).select("employee_id", "hub", "transport_shift", "home_lat", "home_lon")
 

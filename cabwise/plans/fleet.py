@@ -91,12 +91,16 @@ def daily_fleet_plan(spark, root, out_dir: str | None = None, max_each=19):
     return spark.read.parquet(path).select(*cols)
 
 
+def rider_cost_allocation(spark, root):
+    trips = inputs.trips(spark, root)
+    return trip_ops.rider_cost_allocation(trips, trip_ops.trip_cost(trips, inputs.vendors(spark, root), inputs.hubs(spark, root)), inputs.roster(spark, root))
+
+
 def hub_capacity_alert(spark, root):
     return prof.hub_capacity_alert(daily_fleet_plan_frame(spark, root), inputs.hubs(spark, root))
 
 
 
-
 def hub_wave_seat_gap(spark, root):
     return fl.seat_gap(daily_fleet_plan_frame(spark, root), inputs.roster(spark, root))
 

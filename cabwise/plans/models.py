@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.ml.functions import vector_to_array
 
 from cabwise.functions.numeric import round_even
+from cabwise.functions.text import NIGHT_WAVES
 from cabwise.operators import learning as ml
 from cabwise.operators import metrics as mt
 from cabwise.operators import series
 from cabwise.operators.demand import CALENDAR_COLUMNS, LAG_COLUMNS, next_day_features
 from cabwise.operators.employees import security_escort
 from cabwise.operators.features import EVENT_FLAGS
+from cabwise.operators.fleet import transport_plan
+from cabwise.operators.trips import trip_cost
 from cabwise.plans import demand as dplans
 from cabwise.plans import inputs
 from cabwise.plans import roster as rplans
@@ -109,6 +112,13 @@ def _direction(spark, root, direction):
     raise ValueError(direction)
 
 
+def _next_day(model, features: list[str], lagged: DataFrame, keys: list[str]) -> DataFrame:
+    """Tomorrow's demand of every series under a fitted model, as whole riders."""
+    rows = ml.as_features(next_day_features(lagged, keys), features, keys)
+    riders = F.rint(F.greatest(F.col("prediction"), F.lit(0.0))).cast("long")
+    return model.transform(rows).select("forecast_date", *keys, riders.alias("predicted_demand"))
+
+
 def demand_forecast_job(spark: SparkSession, root: str, direction: str = "logout", out_dir: str | None = None, n_splits: int = 5, trees: int = 200, rounds: int = 200):
     """Select the demand model by CV, refit it on all history, save it with its
     feature list and metrics, write out-of-fold residuals, and forecast
@@ -122,16 +132,10 @@ def demand_forecast_job(spark: SparkSession, root: str, direction: str = "logout
     out = out_dir or output_dir(spark, root, f"{direction}_demand_forecast")
     model = ml.fit_pipeline(data, feats, ml.regressor(kind, "label", trees, rounds))
     metrics = {r["model"]: {"mae": r["mae"], "rmse": r["rmse"], "r2": r["r2"]} for r in scores.collect()}
-    ml.save_model(model, f"{out}/model_{kind}", feats, {"selected": kind, "cv": metrics}, spark)
+    ml.save_model(model, f"{out}/model", feats, {"selected": kind, "cv": metrics}, spark)
     oof = spark.read.parquet(f"{search}/oof")
     write_table(oof.filter(F.col("model") == kind).withColumn("error", F.col("actual") - F.col("predicted")), f"{out}/residuals")
-    nxt = next_day_features(lagged, keys)
-    nxt, _ = ml.one_hot(nxt, vocab, drop_first=False)
-    nxt = ml.cast_features(nxt, feats)
-    pred = model.transform(nxt).select(
-        "forecast_date", *keys, F.rint(F.greatest(F.col("prediction"), F.lit(0.0))).cast("long").alias("predicted_demand")
-    )
-    write_table(pred, f"{out}/forecast", formats=("parquet", "csv"))
+    write_table(_next_day(model, feats, lagged, keys), f"{out}/forecast", formats=("parquet", "csv"))
     data.unpersist()
     lagged.unpersist()
     return spark.read.parquet(f"{out}/forecast/parquet").select("forecast_date", *keys, "predicted_demand")
@@ -145,6 +149,36 @@ def login_demand_forecast_job(spark, root, out_dir=None, n_splits=5, trees=200,
     return demand_forecast_job(spark, root, "login", out_dir, n_splits, trees, rounds)
 
 
+def saved_model_forecast(spark: SparkSession, root: str, model_dirs: dict[str, str] | None = None, out_dir: str | None = None) -> DataFrame:
+    """Tomorrow's logins and logouts per hub and shift from the models that the forecast jobs saved.
+
+    Nothing is fitted, whatever the data look like by now; only a direction without a saved
+    model runs its job first.  ``model_dirs`` names the jobs' output folders by direction.
+    """
+    parts = []
+    for direction in ("login", "logout"):
+        folder = (model_dirs or {}).get(direction) or output_dir(spark, root, f"{direction}_demand_forecast")
+        if not ml.has_model(f"{folder}/model", spark):
+            demand_forecast_job(spark, root, direction, folder)
+        lagged, _, keys = _direction(spark, root, direction)
+        model, features = ml.load_model(f"{folder}/model", spark)
+        found = _next_day(model, features, lagged, keys)
+        parts.append(found.select(F.lit(direction).alias("direction"), "hub", F.col(keys[1]).alias("shift"), "forecast_date", "predicted_demand"))
+    out = out_dir or output_dir(spark, root, "saved_model_forecast")
+    write_table(parts[0].unionByName(parts[1]), out, formats=("parquet", "csv"))
+    return spark.read.parquet(f"{out}/parquet")
+
+
+def next_day_transport_plan(spark: SparkSession, root: str, model_dirs: dict[str, str] | None = None, out_dir: str | None = None) -> DataFrame:
+    """Tomorrow's night waves per hub: riders by the saved model, their vehicles, likely cost and overfull hubs."""
+    forecast = saved_model_forecast(spark, root, model_dirs).where((F.col("direction") == "logout") & F.col("shift").isin(*NIGHT_WAVES))
+    trips = inputs.trips(spark, root)
+    costs = trip_cost(trips, inputs.vendors(spark, root), inputs.hubs(spark, root))
+    out = out_dir or output_dir(spark, root, "next_day_transport_plan")
+    write_table(transport_plan(forecast.withColumnRenamed("shift", "transport_shift"), trips, costs, inputs.hubs(spark, root)), out)
+    return spark.read.parquet(out)
+
+
 # --- overtime forecaster -----------------------------------------------------------------
 
 

@@ -32,17 +32,6 @@ def table_exists(spark: SparkSession, root: str, name: str) -> bool:
     return bool(fs.exists(path))
 
 
-def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Header CSV with a declared schema (never inferred): ``03:30`` stays text."""
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("mode", "FAILFAST")
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
-        .csv(path)
-    )
-
-
 def staff(spark, root):
     return read_table(spark, root, "staff")
 
