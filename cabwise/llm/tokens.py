@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from array import array
 from functools import lru_cache
@@ -13,6 +14,8 @@ import pyarrow as pa
 
 #: Where byte-level vocabularies split a text before they merge bytes: contractions, words, numbers, symbols, blanks.
 BYTE_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: A run of blanks too long for the pattern above, which is encoded in pieces of this length.
+LONG_BLANKS = 100_000
 #: Longer chunks are encoded anew each time, so the cache holds short strings only.
 LONGEST_CACHED = 64
 
@@ -51,8 +54,11 @@ class TextEncoder:
         return [self._joined(text) for text in texts] if self._by_chunk else self._encode(texts)
 
     def _chunk(self, chunk: str) -> bytes:
-        """Plain words go straight to the vocabulary model; normalising leaves them as they are but for case."""
-        if chunk[-1] in ".,;:!?" and chunk[:-1].isalpha():
+        """Plain words go straight to the vocabulary model; normalising leaves them as they are but for case.
+
+        Beyond Latin-1 some letters become a letter and a mark, which would join what follows.
+        """
+        if chunk[-1] in ".,;:!?" and chunk[:-1].isalpha() and chunk[-2] < "\u0100":
             return self._kept(chunk[:-1]) + self._kept(chunk[-1])
         if chunk.isascii() and chunk.isalpha():
             return array("I", [x.id for x in self.tokenizer.model.tokenize(chunk.lower())]).tobytes()
@@ -105,9 +111,19 @@ class ByteTokenizer:
 
     def __call__(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The ids of ``text`` and the edges of its tokens in UTF-8 bytes, one more than ids."""
-        ids = self._coder.encode_to_numpy(text, allowed_special="all")
+        found = [self._coder.encode_to_numpy(part, allowed_special="all") for part in self._parts(text)]
+        ids = found[0] if len(found) == 1 else np.concatenate(found)
         return ids, np.concatenate([[0], np.cumsum(self._sizes[ids])])
 
+    @staticmethod
+    def _parts(text: str) -> list[str]:
+        """``text`` itself, or cut where a very long run of blanks begins, within it and where it ends."""
+        parts = []
+        for part in re.split(rf"((?<!\s)\s{{{LONG_BLANKS},}})", text):
+            size = LONG_BLANKS if part[:1].isspace() else max(len(part), 1)
+            parts += [part[at : at + size] for at in range(0, len(part), size)]
+        return parts or [text]
+
     def decode(self, ids: list[int]) -> str:
         return self._coder.decode_bytes(ids).decode()
 

@@ -7,6 +7,8 @@ import itertools
 import math
 import random
 import re
+import sys
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -15,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabwise.llm import chat_format, decontamination, exact_dedup, html_text, jaccard_join, licenses, lm_scores, packing, quality, token_files
-from cabwise.llm.tokens import TextEncoder, tokenizer_file
+from cabwise.llm.tokens import TextEncoder, byte_tokenizer, tokenizer_file
 
 
 SCHEMA = "doc_id long, text string, row_id string"
@@ -286,3 +288,31 @@ def test_quality_works_when_no_view_is_sure(spark, monkeypatch):
     docs = spark.createDataFrame([(i, made_up(i, 9) + (" x$" * 9) * (i % 2)) for i in range(60)], "doc_id long, text string")
     labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, quality int")
     assert quality.classify(docs, labels).count() == 60
+
+
+def test_ids_are_the_library_s_for_every_letter_before_punctuation():
+    encode = TextEncoder(tokenizer_file("word_bpe_49k.json"))
+    letters = [c for c in map(chr, range(sys.maxunicode + 1)) if c.isalpha()]
+    texts = [" ".join(f"b{c}{mark}" for c in letters[at : at + 500]) for mark in ".,;:!?" for at in range(0, len(letters), 500)]
+    assert encode(texts) == encode._encode(texts)
+
+
+@pytest.mark.parametrize("blanks", [" " * 2_000_000, "\n " * 150_000, " " * 100_000, "\t" * 99_999])
+def test_very_long_runs_of_blanks_read_back(blanks):
+    coder = byte_tokenizer(tokenizer_file("byte_bpe_50k.tiktoken"), chat_format.MARK)
+    text = f"{chat_format.MARK}a{blanks}{chat_format.MARK} b  c{blanks}"
+    ids, edges = coder(text)
+    assert coder.decode(ids.tolist()) == text and edges[-1] == len(text)
+
+
+def test_marked_words_and_headings_of_an_article_stay():
+    said = ["See <a class='related-link'>the paper</a> for the <em class='notice'>key</em> point.", "<span class='hljs-comment'># the reason why</span> x = 1"]
+    page = f"<article><h2 id='related-work'>Related work</h2><p class='market share'>{said[0]}</p><pre>{said[1]}</pre><div class=share>Tell others</div></article>"
+    assert html_text.main_text(page) == "Related work\nSee the paper for the key point.\n# the reason why x = 1"
+
+
+@pytest.mark.parametrize("line", ["<p><font>word word", "<div class=ad><b>word word", "<div><i>word word</p>", "<article><div class=ad>word"])
+def test_unclosed_tags_take_linear_time(line):
+    start = time.process_time()
+    html_text.main_text(f"<body>{line * 20_000}")
+    assert time.process_time() - start < 5
