@@ -24,7 +24,7 @@ from cabwise.llm.shingles import MIX, WordHashes, spread
 #: Discount for each word of context given up, and the fewest occurrences that count.
 DISCOUNT, LEAST = 0.4, 2
 #: Letters of text in a block, about; the hash range has as many shares as there are blocks.
-BLOCK = 1 << 23
+BLOCK = 1 << 22
 #: Scripts written without spaces, in which each letter counts as a word.
 UNSPACED = re.compile(r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 
