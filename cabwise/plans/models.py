@@ -191,7 +191,7 @@ def overtime_forecaster(spark: SparkSession, root: str, out_dir: str | None = No
     train, test = ts.filter(F.col("split") == "train"), ts.filter(F.col("split") == "test")
 
     def fit(df):
-        return ml.fit_pipeline(ml.validation_split(df), OVERTIME_FEATURES, ml.boosted_regressor("label", rounds=rounds))
+        return ml.fit_with_patience(ml.validation_split(df), OVERTIME_FEATURES, ml.boosted_regressor("label", rounds=rounds))
 
     folds = series.expanding_folds(train, n_splits).cache()
 
@@ -249,7 +249,7 @@ def extension_classifier(spark: SparkSession, root: str, out_dir: str | None = N
 
     def fit(df):
         w = _pos_weight(df)
-        return ml.fit_pipeline(ml.validation_split(_weighted(df, w)), feats, ml.boosted_classifier("label", "weight", rounds=rounds))
+        return ml.fit_with_patience(ml.validation_split(_weighted(df, w)), feats, ml.boosted_classifier("label", "weight", rounds=rounds))
 
     def score(model, df):
         p = model.transform(df).withColumn("prediction_probability", vector_to_array("probability")[1])
