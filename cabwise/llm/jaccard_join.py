@@ -221,8 +221,10 @@ def find_links(rows: DataFrame, row_col: str, words: int = 5, percent: int = 80,
     of ``percent`` or more.  ``row_col`` numbers the rows.  Returns ``row_id, doc_id,
     n_shingles, component_id, kept``: the smallest id of the component (NULL only if all
     are) and whether the row is the one that has it.  A text without words, empty or NULL
-    links with nothing; repeated rows link with each other.
+    links with nothing; repeated rows link with each other.  ``percent`` must be at least 50.
     """
+    if percent < 50:
+        raise ValueError("percent must be at least 50: the sketches of less similar sets share no block for certain")
     texts = rows.select(F.col(row_col).alias("row_id"), F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
 
     def sketched(part, sets):

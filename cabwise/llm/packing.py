@@ -54,11 +54,6 @@ def pack(docs: DataFrame, tokenizer: str, longest: int = 4096, end_id: int = 2,
     return pieces.withColumn("sequence_id", F.monotonically_increasing_id())
 
 
-def write_buckets(packed: DataFrame, path: str) -> None:
-    """Write packed sequences with one sub-folder per length."""
-    packed.write.partitionBy("bucket").parquet(path)
-
-
 def with_crc32(df: DataFrame, ids_col: str = "ids") -> DataFrame:
     """``df`` with the list of ids replaced by its checksum ``ids_crc32``."""
     keep = [c for c in df.columns if c != ids_col]

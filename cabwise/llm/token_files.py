@@ -73,6 +73,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """
     rows = spark.read.schema(SCHEMA).parquet(path).withColumn("file", F.col("_metadata.file_name"))
     totals = rows.groupBy("file").agg(F.sum("n_tokens").alias("n"))
-    before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    # numbers of more than five digits make a name longer, so names are compared by length first
+    before = Window.orderBy(F.length("file"), "file").rowsBetween(Window.unboundedPreceding, -1)
     starts = totals.select("file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
     return rows.join(bounded_broadcast(starts, MOST_FILES), "file").select("doc_id", (F.col("base") + F.col("file_start")).alias("start"), "n_tokens", "ids")
