@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cabwise.functions.geo import EARTH_RADIUS_KM, haversine_km_r3
 from cabwise.operators.spatial import GROUP
+from cabwise.sources.sinks import materialized
 
 #: Riders of one cell that are lined up in one task.
 LINE = 10_000
@@ -70,19 +71,19 @@ def _merge_all(cabs: DataFrame, seats: int, max_km: float) -> DataFrame:
 
     The pair preferred most of all always merges, so every round makes progress.
     """
-    cabs = cabs.checkpoint()
+    cabs = materialized(cabs)
     while True:
         pairs = _mergeable(cabs, seats, max_km)
         ids = [F.col(side)[0]["employee_id"] for side in ("a", "b")]
         rank = F.struct((F.size("a") + F.size("b")).alias("size"), F.xxhash64(*ids).alias("draw"), ids[0].alias("a"), ids[1].alias("b"))
-        pairs = pairs.withColumn("_rank", rank).checkpoint()
+        pairs = materialized(pairs.withColumn("_rank", rank))
         if pairs.isEmpty():
             return cabs
         wishes = pairs.select("_rank", F.explode(F.array("_rank.a", "_rank.b")).alias("cab")).groupBy("cab").agg(F.max("_rank").alias("_rank"))
         agreed = wishes.groupBy("_rank").count().where("count = 2").select("_rank")
         merged = pairs.join(agreed, "_rank").select(*GROUP, F.sort_array(F.concat("a", "b")).alias(MEMBERS), F.array("_rank.a", "_rank.b").alias("_gone"))
         gone = merged.select(F.explode("_gone").alias("_id"))
-        cabs = cabs.join(gone, F.col(MEMBERS)[0]["employee_id"] == F.col("_id"), "left_anti").unionByName(merged.drop("_gone")).checkpoint()
+        cabs = materialized(cabs.join(gone, F.col(MEMBERS)[0]["employee_id"] == F.col("_id"), "left_anti").unionByName(merged.drop("_gone")))
 
 
 def share_cabs(riders: DataFrame, seats: int = 4, max_km: float = 6.0) -> DataFrame:

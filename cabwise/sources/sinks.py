@@ -48,6 +48,17 @@ def output_dir(spark: SparkSession, tables_root: str, job: str) -> str:
     return f"{work_dir(spark).rstrip('/')}/cabwise/{key}/{job}"
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder and read back, which cuts its lineage for good.
+
+    A checkpoint hands on what Spark inferred about the columns.  In a loop that knowledge
+    doubles with every round, until planning takes longer than the work.
+    """
+    path = f"{work_dir(df.sparkSession).rstrip('/')}/cabwise/rounds/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
