@@ -187,7 +187,8 @@ def overtime_forecaster(spark: SparkSession, root: str, out_dir: str | None = No
     stopping on the last training dates; writes CV summary, model, test
     predictions and metrics; returns (date, actual, predicted) on test dates."""
     ts = series.overtime_training_set(rplans.daily_overtime(spark, root))
-    ts = ml.cast_features(ts, OVERTIME_FEATURES).withColumn("label", F.col("Y").cast("double")).cache()
+    # one row for each date: a single partition keeps the many small boosting jobs cheap
+    ts = ml.cast_features(ts, OVERTIME_FEATURES).withColumn("label", F.col("Y").cast("double")).coalesce(1).cache()
     train, test = ts.filter(F.col("split") == "train"), ts.filter(F.col("split") == "test")
 
     def fit(df):
