@@ -4,10 +4,9 @@ A word's score is the share of its context's occurrences that it follows, with t
 words before it as context; a run too rare for that is judged by its last two words, at a
 discount, and then by the word alone.
 
-The counts are nearly as large as the text, so they are never joined row by row.  Texts
-are dealt to blocks.  Each block sums its own n-grams and sends them, sorted and packed, to
-shares of the hash range; a share adds up what all blocks sent and answers each with the
-totals in the order in which it asked.
+Every n-gram becomes a row with its count in a block of texts.  The rows are partitioned by
+hash, added up to a table of counts, and joined with that table; what other blocks have
+seen goes back to each block, where the scores are summed per document.
 """
 
 from __future__ import annotations
@@ -23,21 +22,14 @@ from cabwise.llm.shingles import MIX, WordHashes, spread
 
 #: Discount for each word of context given up, and the fewest occurrences that count.
 DISCOUNT, LEAST = 0.4, 2
-#: Letters of text in a block, about; the hash range has as many shares as there are blocks.
+#: Letters of text in a block, about.  A frequent n-gram has one row for each block, however often it occurs.
 BLOCK = 1 << 22
+#: The key under which all words are counted.
+ALL_WORDS = np.int64(0)
 #: Scripts written without spaces, in which each letter counts as a word.
 UNSPACED = re.compile(r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 
 
-def packed(values: np.ndarray) -> bytes:
-    """64-bit values byte by byte, all lowest bytes first, which compresses well if they are small."""
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
-
-
-def unpacked(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
-
-
 class Block:
     """The words of some texts and the keys of the n-grams that end at each of them."""
 
@@ -51,8 +43,7 @@ class Block:
         runs = [spread(words)]
         for k in (1, 2):
             runs.append(np.concatenate([np.zeros(1, np.uint64), spread(runs[-1][:-1] * MIX[0] + words[1:])])[: len(words)])
-        # 56 bits tell them apart as well, and are less to send
-        self.keys = np.concatenate([run[ends] for run, ends in zip(runs, self.ends)]) >> np.uint64(8)
+        self.keys = np.concatenate([run[ends] for run, ends in zip(runs, self.ends)]).view(np.int64)
 
     def log_scores(self, totals: np.ndarray, all_words: int) -> np.ndarray:
         """The summed logarithms of each text's word scores; ``totals`` has the count of each key."""
@@ -79,31 +70,25 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
     hashes = WordHashes()
 
-    def asked(rows: pa.Table) -> pa.Table:
-        part = Block(rows["text"].to_pylist(), hashes)
-        keys, n = np.unique(part.keys, return_counts=True)
-        # key 0 stands for all words
-        keys, n = np.append(np.uint64(0), keys), np.append(part.sizes.sum(), n)
-        share = ((keys >> np.uint64(24)) * np.uint64(blocks)) >> np.uint64(32)
-        cuts = np.flatnonzero(np.diff(share)) + 1
-        sent = [(packed(np.diff(k, prepend=np.uint64(0))), packed(x)) for k, x in zip(np.split(keys, cuts), np.split(n, cuts))]
-        at = pa.array(np.full(len(sent), rows["block"][0].as_py()), pa.int64())
-        return pa.table({"block": at, "share": pa.array(share[np.append(0, cuts)].astype(np.int64)), "keys": pa.array([k for k, _ in sent], pa.binary()), "n": pa.array([x for _, x in sent], pa.binary())})
-
-    def answered(rows: pa.Table) -> pa.Table:
-        keys = [np.cumsum(unpacked(k), dtype=np.uint64) for k in rows["keys"].to_pylist()]
-        n = np.concatenate([unpacked(x) for x in rows["n"].to_pylist()])
-        _, same = np.unique(np.concatenate(keys), return_inverse=True)
-        totals = np.bincount(same, n)[same].astype(np.uint64)
-        sent = [packed(x) for x in np.split(totals, np.cumsum([len(k) for k in keys])[:-1])]
-        return pa.table({"block": rows["block"], "share": rows["share"], "n": pa.array(sent, pa.binary())})
-
-    def scored(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        part = Block(rows["text"].to_pylist(), hashes)
-        totals = np.concatenate([unpacked(x) for x in answers.sort_by("share")["n"].to_pylist()])
-        _, same = np.unique(part.keys, return_inverse=True)
-        return pa.table({"doc_id": rows["doc_id"], "n_words": part.sizes, "log_score": part.log_scores(totals[1:][same], int(totals[0]))})
+    def own_counts(part: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct keys, their counts, and where each n-gram's key stands; one more key counts all words."""
+        keys, same, n = np.unique(np.append(part.keys, ALL_WORDS), return_inverse=True, return_counts=True)
+        n[same[-1]] = part.sizes.sum()
+        return keys, n, same
 
-    answers = texts.groupBy("block").applyInArrow(asked, "block bigint, share bigint, keys binary, n binary").groupBy("share").applyInArrow(answered, "block bigint, share bigint, n binary")
-    found = texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(scored, "doc_id bigint, n_words bigint, log_score double")
+    def counted(rows: pa.Table) -> pa.Table:
+        keys, n, _ = own_counts(Block(rows["text"].to_pylist(), hashes))
+        return pa.table({"block": pa.array(np.full(len(keys), rows["block"][0].as_py()), pa.int64()), "key": keys, "n": n})
+
+    def scored(rows: pa.Table, others: pa.Table) -> pa.Table:
+        part = Block(rows["text"].to_pylist(), hashes)
+        keys, n, same = own_counts(part)
+        n[np.searchsorted(keys, others["key"].to_numpy())] += others["elsewhere"].to_numpy()
+        return pa.table({"doc_id": rows["doc_id"], "n_words": part.sizes, "log_score": part.log_scores(n[same[:-1]], int(n[same[-1]]))})
+
+    grams = texts.groupBy("block").applyInArrow(counted, "block bigint, key bigint, n bigint").repartition("key")
+    counts = grams.groupBy("key").agg(F.sum("n").alias("total"))
+    # a block knows what it has seen itself
+    others = grams.join(counts, "key").where("total > n").select("block", "key", (F.col("total") - F.col("n")).alias("elsewhere"))
+    found = texts.groupBy("block").cogroup(others.groupBy("block")).applyInArrow(scored, "doc_id bigint, n_words bigint, log_score double")
     return found.withColumn("mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))

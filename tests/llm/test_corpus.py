@@ -245,6 +245,14 @@ def test_shuffled_words_are_less_fluent(spark):
     assert found[2] < found[0] - 0.5
 
 
+def test_scores_of_repeated_rows_and_of_no_rows(spark):
+    docs = spark.createDataFrame([(1, "one two three"), (1, "one two three"), (None, "one"), (2, None)], "doc_id long, text string").withColumn("block", F.lit("x")).withColumn("key", F.lit(1))
+    found = lm_scores.score_documents(docs, block=4).collect()
+    assert sorted((r["doc_id"] or 0, r["n_words"]) for r in found) == [(0, 1), (1, 3), (1, 3), (2, 0)]
+    assert len({r["log_score"] for r in found if r["doc_id"] == 1}) == 1
+    assert lm_scores.score_documents(docs.limit(0)).collect() == []
+
+
 def test_classifier_tells_held_out_junk_from_prose(spark):
     # made-up prose, and the same kind of text shouted with symbols
     rows = [(i, made_up(i, 60) if i % 3 else made_up(i, 60).upper().replace(" ", "!! "), "en", "web") for i in range(240)]
