@@ -26,6 +26,8 @@ DISCOUNT, LEAST = 0.4, 2
 BLOCK = 1 << 22
 #: The key under which all words are counted.
 ALL_WORDS = np.int64(0)
+#: Without NULLs neither side of the join needs a filter, so both read the same shuffled rows.
+GRAMS = "block bigint NOT NULL, key bigint NOT NULL, n bigint NOT NULL"
 #: Scripts written without spaces, in which each letter counts as a word.
 UNSPACED = re.compile(r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 
@@ -86,9 +88,9 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         n[np.searchsorted(keys, others["key"].to_numpy())] += others["elsewhere"].to_numpy()
         return pa.table({"doc_id": rows["doc_id"], "n_words": part.sizes, "log_score": part.log_scores(n[same[:-1]], int(n[same[-1]]))})
 
-    grams = texts.groupBy("block").applyInArrow(counted, "block bigint, key bigint, n bigint").repartition("key")
-    counts = grams.groupBy("key").agg(F.sum("n").alias("total"))
-    # a block knows what it has seen itself
-    others = grams.join(counts, "key").where("total > n").select("block", "key", (F.col("total") - F.col("n")).alias("elsewhere"))
+    grams = texts.groupBy("block").applyInArrow(counted, GRAMS).repartition("key")
+    # a block knows what it has seen itself, so only n-grams of several blocks need an answer
+    counts = grams.groupBy("key").agg(F.sum("n").alias("total"), F.min("block").alias("first"), F.max("block").alias("last")).where("first < last")
+    others = grams.join(counts, "key").select("block", "key", (F.col("total") - F.col("n")).alias("elsewhere"))
     found = texts.groupBy("block").cogroup(others.groupBy("block")).applyInArrow(scored, "doc_id bigint, n_words bigint, log_score double")
     return found.withColumn("mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))
