@@ -23,6 +23,8 @@ Q = 8
 WINDOW = 1 << 21
 #: Letters of benchmark text that one pass over the documents looks for.
 BLOCK = 1 << 24
+#: Shared q-grams counted together, and letters aligned together.
+SLICE, ALIGNED = 1 << 22, 1 << 20
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 
@@ -46,27 +48,32 @@ def qgrams(codes: np.ndarray, q: int = Q) -> np.ndarray:
     return h
 
 
-def band_edits(item: np.ndarray, text: np.ndarray, most: int) -> tuple[int, int]:
-    """Fewest edits that turn ``item`` into a part of ``text``, and where that part ends.
+def band_edits(item: np.ndarray, texts: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each row of ``texts`` the fewest edits that turn ``item`` into a part of it, and where that part ends.
 
-    ``text`` is as long as ``item`` and the band together: its first letters are the
-    band's diagonals for the first letter of ``item``.  Stops once it takes more than
-    ``most`` edits.
+    A row is as long as ``item`` and the band together: its first letters are the band's
+    diagonals for the first letter of ``item``.  Rows that take more than ``most`` edits are
+    given up early and get ``most + 1``.
     """
-    width = len(text) - len(item) + 1
-    other = np.lib.stride_tricks.sliding_window_view(text, width)[: len(item)] != item[:, None]
-    shift, cost = np.arange(width), np.zeros(width, np.int64)
-    for i, differs in enumerate(other):
-        step = cost + differs
-        np.minimum(step[:-1], cost[1:] + 1, out=step[:-1])
+    width = texts.shape[1] - len(item) + 1
+    edits, ends = np.full(len(texts), most + 1), np.full(len(texts), len(item))
+    rows, shift = np.arange(len(texts)), np.arange(width, dtype=np.int32)
+    cost = np.zeros((len(texts), width), np.int32)
+    for i, letter in enumerate(item):
+        step = cost + (texts[:, i : i + width] != letter)
+        np.minimum(step[:, :-1], cost[:, 1:] + 1, out=step[:, :-1])
         step -= shift
-        np.minimum.accumulate(step, out=step)
+        np.minimum.accumulate(step, axis=1, out=step)
         step += shift
         cost = step
-        if i % 16 == 15 and cost.min() > most:
-            break
-    best = int(np.argmin(cost))
-    return int(cost[best]), len(item) + best
+        if i % 16 == 15 and not (within := cost.min(axis=1) <= most).all():
+            rows, texts, cost = rows[within], texts[within], cost[within]
+            if not len(rows):
+                return edits, ends
+    best = cost.argmin(axis=1)
+    edits[rows] = np.minimum(cost[np.arange(len(rows)), best], most + 1)
+    ends[rows] += best
+    return edits, ends
 
 
 class PassageFinder:
@@ -136,30 +143,50 @@ class _GramFinder:
         slot = np.minimum(np.searchsorted(self.hashes, grams[at]), len(self.hashes) - 1)
         real = self.hashes[slot] == grams[at]
         at, slot = at[real], slot[real]
+        span = len(codes) + self.longest + 2
+        # in repetitive text every place shares its q-gram with many passages
+        cuts = np.flatnonzero(np.diff(np.cumsum(self.count[slot]) // SLICE)) + 1
+        keys, shared = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for places, slots in zip(np.split(at, cuts), np.split(slot, cuts)):
+            more, n = np.unique(self._bands(places, slots, span), return_counts=True)
+            if len(keys):
+                more, same = np.unique(np.concatenate([keys, more]), return_inverse=True)
+                n = np.bincount(same, np.concatenate([shared, n])).astype(np.int64)
+            keys, shared = more, n
+        after = np.append(np.where(np.diff(keys) == 1, shared[1:], 0), 0)
+        items, bands = np.divmod(keys[shared + after >= self.needed[keys // span]], span)
+        if len(items):
+            edge = np.full(2 * self.longest + 2, 1 << 24, np.uint32)
+            padded = np.concatenate([edge, codes, edge, edge[:1].repeat(4 * int(self.edits.max()) + 4)])
+            for of_item in np.split(np.arange(len(items)), np.flatnonzero(np.diff(items)) + 1):
+                yield from self._verified(int(items[of_item[0]]), bands[of_item], padded, len(edge))
+
+    def _bands(self, at: np.ndarray, slot: np.ndarray, span: int) -> np.ndarray:
+        """The item and band, as one number, of every place in an item that has the q-gram at a place of the text."""
         times = self.count[slot]
         within = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
         posting = np.repeat(self.first[slot], times) + within
         item = self.owner[posting]
-        span = len(codes) + self.longest + 2
         # a band is two widths wide and begins one width after the one before
-        band = 1 + (np.repeat(at, times) - self.place[posting] + self.longest) // (self.edits[item] + 1)
-        keys, shared = np.unique(item * span + band, return_counts=True)
-        after = np.append(np.where(np.diff(keys) == 1, shared[1:], 0), 0)
-        enough = shared + after >= self.needed[keys // span]
-        padded = None
-        for key in keys[enough]:
-            i, b = divmod(int(key), span)
-            word, most = self.items[i], int(self.edits[i])
-            if padded is None:
-                edge = np.full(2 * self.longest + 2, 1 << 24, np.uint32)
-                padded = np.concatenate([edge, codes, edge])
-            # edits beside the shared q-grams may leave the two widths by one width
-            begin = (b - 2) * (most + 1) - self.longest + len(edge)
-            region = padded[begin : begin + len(word) + 4 * (most + 1)]
-            exact = region.tobytes().find(word.tobytes())
-            edits, end = (0, exact // 4 + len(word)) if exact >= 0 and exact % 4 == 0 else band_edits(word, region, most)
-            if edits <= most:
-                yield i, begin - len(edge) + end, edits
+        return item * span + 1 + (np.repeat(at, times) - self.place[posting] + self.longest) // (self.edits[item] + 1)
+
+    def _verified(self, item: int, bands: np.ndarray, padded: np.ndarray, edge: int) -> Iterator[tuple[int, int, int]]:
+        """(item, end, edits) of the bands in which the item stands."""
+        word, most = self.items[item], int(self.edits[item])
+        # edits beside the shared q-grams may leave the two widths by one width
+        begins = (bands - 2) * (most + 1) - self.longest + edge
+        size = len(word) + 4 * (most + 1)
+        regions = np.lib.stride_tricks.sliding_window_view(padded, size)
+        for k in range(0, len(begins), rows := max(ALIGNED // size, 1)):
+            some = begins[k : k + rows]
+            texts = regions[some]
+            exact = np.array([region.tobytes().find(word.tobytes()) for region in texts])
+            found = (exact >= 0) & (exact % 4 == 0)
+            edits, ends = np.zeros(len(some), np.int64), exact // 4 + len(word)
+            if not found.all():
+                edits[~found], ends[~found] = band_edits(word, texts[~found], most)
+            for begin, end, n in zip(some[edits <= most], ends[edits <= most], edits[edits <= most]):
+                yield item, int(begin - edge + end), int(n)
 
 
 def _blocks(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[list[tuple[int, str]]]:

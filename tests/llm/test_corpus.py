@@ -245,6 +245,47 @@ def test_shuffled_words_are_less_fluent(spark):
     assert found[2] < found[0] - 0.5
 
 
+def fewest_edits(item: str, text: str) -> int:
+    """Edits that turn ``item`` into the part of ``text`` nearest to it, cell by cell."""
+    row = [0] * (len(text) + 1)
+    for i, a in enumerate(item, 1):
+        before, row = row, [i]
+        for j, b in enumerate(text, 1):
+            row.append(min(before[j - 1] + (a != b), before[j] + 1, row[-1] + 1))
+    return min(row)
+
+
+@pytest.mark.parametrize("limits", [(1 << 22, 1 << 20), (50, 300)])
+def test_passages_of_indented_code_equal_a_full_search(monkeypatch, limits):
+    monkeypatch.setattr(decontamination, "SLICE", limits[0])
+    monkeypatch.setattr(decontamination, "ALIGNED", limits[1])
+    rand = random.Random(3)
+    # made-up code, in which most lines share their indentation and a few words
+    line = lambda: " " * 4 * rand.randint(1, 4) + f"value{rand.randint(0, 9)} = call{rand.randint(0, 9)}()"
+    lines = [line() for _ in range(40)]
+    items = [(i, "\n".join(line() for _ in range(3)).strip()) for i in range(12)]
+    for i in range(4):
+        # copies with up to four letters changed, the last one at the very end
+        copy = list(items[i][1])
+        for at in rand.sample(range(len(copy)), i + 1):
+            copy[at] = "#"
+        lines.insert(10 * i if i < 3 else len(lines), "".join(copy))
+    text = "\n".join(lines)
+    wanted = {i: n for i, item in items if (n := fewest_edits(item.replace("\n", " "), text.replace("\n", " "))) <= len(item) // 10}
+    found = {}
+    for item, _, _, edits in decontamination.PassageFinder(items, 0.1).find([text, ""])[0]:
+        found[item] = min(edits, found.get(item, edits))
+    assert found == wanted and {0, 1, 2, 3} <= set(found)
+
+
+@pytest.mark.parametrize("item", ["a", "ab c", "0123456789", "x" * 25])
+def test_short_passages_at_either_end(item):
+    finder = decontamination.PassageFinder([(7, item)], 0.1)
+    for text in (item, "-- " + item, item + " --"):
+        assert {hit[0] for hit in finder.find([text])[0]} == {7}
+    assert finder.find(["", "-- --"]) == [[], []]
+
+
 def test_scores_of_repeated_rows_and_of_no_rows(spark):
     docs = spark.createDataFrame([(1, "one two three"), (1, "one two three"), (None, "one"), (2, None)], "doc_id long, text string").withColumn("block", F.lit("x")).withColumn("key", F.lit(1))
     found = lm_scores.score_documents(docs, block=4).collect()
