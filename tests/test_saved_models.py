@@ -64,3 +64,11 @@ def test_plan_prices_riders_by_past_trips_and_flags_full_hubs(spark):
     assert rows(found) == rows([
         ("A", "03:30", day, 33, 1, 0, 3, 396.0, True), ("A", "04:30", day, 0, 0, 0, 0, None, True), ("B", "03:30", day, 5, 0, 0, 1, None, False),
     ])
+
+
+def test_boosting_reads_stored_rows_in_a_fixed_order(spark, small):
+    lagged, target, keys = models._direction(spark, small, "logout")
+    data, features = models._training_rows(lagged, target, keys)
+    assert len(data.inputFiles()) == 1 and "attendance" not in data.inputFiles()[0]
+    found = data.select("date", *keys, "label", *features).collect()
+    assert [tuple(r[:3]) for r in found] == sorted(tuple(r[:3]) for r in lagged.select("date", *keys).collect())
