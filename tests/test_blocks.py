@@ -34,12 +34,13 @@ def test_pair_distance_sums_brute_force(spark, block_rows):
     assert got == want
 
 
+@pytest.mark.parametrize("part_rows", [3, 1000])
 @pytest.mark.parametrize("block_rows", [1, 4, 100])
-def test_label_distance_sums_brute_force(spark, block_rows):
+def test_label_distance_sums_brute_force(spark, block_rows, part_rows):
     # two labellings of the same points; label 7 holds a single point in labelling k=2
     labelled = [(p[0], k, p[1], p[2], p[3], (p[1] % k) if k == 3 else (7 if p[1] == 1 else 0)) for p in POINTS for k in (2, 3)]
     df = spark.createDataFrame(labelled, "g string, k int, employee_id long, x double, y double, label int")
-    got = {(r["g"], r["k"], r["i"], r["lj"]): (round(r["s"], 9), r["n"]) for r in label_distance_sums(df, ["g"], ["g", "k"], block_rows).collect()}
+    got = {(r["g"], r["k"], r["i"], r["lj"]): (round(r["s"], 9), r["n"]) for r in label_distance_sums(df, ["g"], ["g", "k"], block_rows, part_rows).collect()}
     want = {}
     for g, k, i, xi, yi, _ in labelled:
         for g2, k2, j, xj, yj, lj in labelled:
