@@ -72,3 +72,13 @@ def test_boosting_reads_stored_rows_in_a_fixed_order(spark, small):
     assert len(data.inputFiles()) == 1 and "attendance" not in data.inputFiles()[0]
     found = data.select("date", *keys, "label", *features).collect()
     assert [tuple(r[:3]) for r in found] == sorted(tuple(r[:3]) for r in lagged.select("date", *keys).collect())
+
+
+def test_lag_features_read_the_demand_once(spark, small, capsys):
+    from cabwise.plans import demand
+
+    scans = []
+    for frame in (demand.logout_demand(spark, small), demand.lagged_logout_demand(spark, small)):
+        frame.explain()
+        scans.append(capsys.readouterr().out.count("FileScan parquet"))
+    assert scans[0] == scans[1] > 0
