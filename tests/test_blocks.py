@@ -6,9 +6,11 @@ import itertools
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from cabwise.functions.geo import EARTH_RADIUS_KM
 from cabwise.operators.blocks import label_distance_sums, pair_distance_sums
+from cabwise.operators.spatial import distance_matrix
 
 # groups: a crowded one, a one-point group, and two points at the same spot
 POINTS = [("g1", i, 11.0 + 0.01 * (i % 5), 76.9 + 0.013 * (i // 5)) for i in range(1, 14)]
@@ -48,3 +50,9 @@ def test_label_distance_sums_brute_force(spark, block_rows, part_rows):
                 s, n = want.get((g, k, i, lj), (0.0, 0))
                 want[(g, k, i, lj)] = (s + math.hypot(xi - xj, yi - yj), n + 1)
     assert got == {key: (round(s, 9), n) for key, (s, n) in want.items()}
+
+
+def test_pairs_of_few_bytes_still_use_every_core(spark):
+    points = spark.range(600).selectExpr("id AS employee_id", "concat('h', id % 12) AS hub", "'03:30' AS transport_shift", "11 + id / 10000 AS home_lat", "77 + id / 9000 AS home_lon")
+    used = distance_matrix(points).select(F.spark_partition_id().alias("p")).distinct().count()
+    assert used >= spark.sparkContext.defaultParallelism
