@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cabwise.functions.geo import EARTH_RADIUS_KM
 from cabwise.operators.blocks import label_distance_sums, pair_distance_sums
-from cabwise.operators.spatial import distance_matrix
+from cabwise.operators.spatial import distance_matrix, pooling_pairs
 
 # groups: a crowded one, a one-point group, and two points at the same spot
 POINTS = [("g1", i, 11.0 + 0.01 * (i % 5), 76.9 + 0.013 * (i // 5)) for i in range(1, 14)]
@@ -56,3 +56,11 @@ def test_pairs_of_few_bytes_still_use_every_core(spark):
     points = spark.range(600).selectExpr("id AS employee_id", "concat('h', id % 12) AS hub", "'03:30' AS transport_shift", "11 + id / 10000 AS home_lat", "77 + id / 9000 AS home_lon")
     used = distance_matrix(points).select(F.spark_partition_id().alias("p")).distinct().count()
     assert used >= spark.sparkContext.defaultParallelism
+
+
+def test_pooling_pairs_are_the_near_pairs_of_the_matrix(spark):
+    points = spark.range(300).selectExpr("id AS employee_id", "concat('h', id % 3) AS hub", "'03:30' AS transport_shift", "11 + id % 17 / 50 AS home_lat", "77 + id % 23 / 60 AS home_lon")
+    near = distance_matrix(points).where("src < dst AND km <= 6").select("hub", "transport_shift", "src", "dst", "km")
+    found = pooling_pairs(points)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, near.collect()))
+    assert found.select(F.spark_partition_id().alias("p")).distinct().count() >= spark.sparkContext.defaultParallelism
