@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabwise.functions.geo import EARTH_RADIUS_KM
+from cabwise.operators import blocks
 from cabwise.operators.blocks import label_distance_sums, pair_distance_sums
 from cabwise.operators.spatial import distance_matrix, pooling_pairs
 
@@ -64,3 +65,15 @@ def test_pooling_pairs_are_the_near_pairs_of_the_matrix(spark):
     found = pooling_pairs(points)
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, near.collect()))
     assert found.select(F.spark_partition_id().alias("p")).distinct().count() >= spark.sparkContext.defaultParallelism
+
+
+def test_few_and_many_labels_give_the_same_sums(spark, monkeypatch):
+    labelled = [(p[0], k, p[1], p[2], p[3], p[1] % k) for p in POINTS for k in (2, 3, 5) if (p[1] + k) % 4]
+    df = spark.createDataFrame(labelled, "g string, k int, employee_id long, x double, y double, label int")
+
+    def sums():
+        return {(r["g"], r["k"], r["i"], r["lj"]): (round(r["s"], 9), r["n"]) for r in label_distance_sums(df, ["g"], ["g", "k"], 4).collect()}
+
+    shared = sums()
+    monkeypatch.setattr(blocks, "FEW_LABELS", 2)
+    assert sums() == shared
