@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -96,3 +97,11 @@ def test_changed_data_has_another_version(spark):
     said = spark.createDataFrame([(1, "a"), (2, None)], "n int, s string")
     assert data_version(said) == data_version(said.orderBy(F.desc("n")))
     assert len({data_version(x) for x in (said, said.limit(0), said.union(said), said.fillna("b"))}) == 4
+
+
+def test_the_chosen_arrival_keeps_its_times_to_the_microsecond(spark):
+    day, late = dt.date(1969, 12, 31), dt.datetime(1970, 1, 2, 3, 4, 5, 678901)
+    first = (day, 1, "PRESENT", late, dt.datetime(1969, 12, 31, 23, 59, 59, 999999), -7, None, "03:30", "NONE", True, dt.datetime(1969, 12, 31, 1, 2, 3, 4))
+    unknown = (day, 2, None, late, None, None, None, "03:30", "NONE", None, late)
+    arrivals = spark.createDataFrame([first, unknown, unknown], ATTENDANCE)
+    assert sorted(map(tuple, att.resolve_attendance(arrivals).collect()), key=lambda r: r[1]) == [first, unknown]
