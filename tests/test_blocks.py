@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cabwise.functions.geo import EARTH_RADIUS_KM
 from cabwise.operators import blocks
 from cabwise.operators.blocks import label_distance_sums, pair_distance_sums
+from cabwise.operators.clustering import silhouette
 from cabwise.operators.spatial import distance_matrix, pooling_pairs
 
 # groups: a crowded one, a one-point group, and two points at the same spot
@@ -77,3 +78,13 @@ def test_few_and_many_labels_give_the_same_sums(spark, monkeypatch):
     shared = sums()
     monkeypatch.setattr(blocks, "FEW_LABELS", 2)
     assert sums() == shared
+
+
+@pytest.mark.parametrize("block_rows", [2, 100])
+def test_silhouettes_leave_a_task_as_one_number_for_each_labelling(spark, block_rows):
+    labelled = [(p[0], k, p[1], p[2], p[3], (p[1] % k) if k == 3 else (7 if p[1] == 1 else 0)) for p in POINTS for k in (2, 3)]
+    df = spark.createDataFrame(labelled, "g string, k int, employee_id long, x double, y double, label int")
+    whole, parts = ({(r["g"], r["k"]): (r["points"], r["clusters"], round(r["silhouette"], 9)) for r in silhouette(df, ["g"], ["g", "k"], block_rows, part_rows).collect()} for part_rows in (1000, 3))
+    assert whole == parts and len(whole) == len({(g, k) for g, k, *_ in labelled})
+    sums = blocks.silhouette_sums(df, ["g"], ["g", "k"], block_rows)
+    assert sums.columns == ["g", "k", "_sum"] and sums.count() <= len(whole)
