@@ -207,3 +207,14 @@ def test_nearest_hub_ignores_capacity_and_breaks_ties(spark):
                                   "employee_id long, hub string, transport_shift string, home_lat double, home_lon double")
     got = {r["employee_id"]: (r["pickup_hub"], r["changed"]) for r in spatial.nearest_hub(users, h).collect()}
     assert got == {1: ("South Gate", False), 2: ("North Gate", True)}
+
+
+def test_seat_gap_needs_no_join_of_the_plan_with_itself(spark, small, capsys):
+    from cabwise.plans import fleet as plans
+    from cabwise.plans import inputs
+
+    scans = []
+    for frame in (plans.daily_fleet_plan_frame(spark, small), inputs.roster(spark, small), plans.hub_wave_seat_gap(spark, small)):
+        frame.explain()
+        scans.append(capsys.readouterr().out.count("FileScan parquet"))
+    assert scans[2] == scans[0] + scans[1]
